@@ -40,7 +40,7 @@ def money(value: Column | str) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _digit_translation() -> tuple[str, str]:
+def digit_translation() -> tuple[str, str]:
     """Every Unicode decimal digit, paired with its ASCII digit.
 
     The table is derived from the Unicode character database rather than
@@ -58,7 +58,14 @@ def _digit_translation() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_WHITE = r"[\p{IsWhite_Space}]"
+# The characters of the Unicode White_Space property.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+_WHITE = "[" + WHITE_SPACE + "]"
 
 
 def parse_typed_integer(text: Column | str) -> Column:
@@ -68,7 +75,7 @@ def parse_typed_integer(text: Column | str) -> Column:
     decimal digits of any script. Anything else (``12345.0``, ``12,345``,
     empty text, junk, a value beyond 64 bits) gives null.
     """
-    src, dst = _digit_translation()
+    src, dst = digit_translation()
     stripped = F.regexp_replace(_col(text), rf"^{_WHITE}+|{_WHITE}+$", "")
     ascii_digits = F.translate(stripped, src, dst)
     well_formed = ascii_digits.rlike(r"^[+-]?[0-9]+$")

@@ -14,14 +14,20 @@ from pyspark.sql import types as T
 
 from basketry.schema import RAW_SCHEMA
 
+# Spark reads an unquoted empty field as the null marker and a quoted empty
+# field as the empty value; a marker that never occurs in text keeps the two
+# apart, so "" stays an empty string while an empty field is null.
+_NULL_MARKER = "\u0000"
+
 
 def csv_scan(
     spark: SparkSession,
     path: str,
     schema: T.StructType = RAW_SCHEMA,
     multi_line: bool = False,
+    header: bool = True,
 ) -> DataFrame:
-    """Read CSV files at ``path`` with a header, by position under ``schema``.
+    """Read CSV files at ``path`` (each with a header row), by position under ``schema``.
 
     An unquoted empty field is null and a quoted empty field is the empty
     string. Values that do not fit their column become null. ``multi_line``
@@ -30,11 +36,11 @@ def csv_scan(
     """
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .option("header", header)
         .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .option("multiLine", multi_line)
