@@ -35,14 +35,43 @@ def parse_timestamp(text: Column | str, formats: Sequence[str] = INVOICE_DATE_FO
     return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
 
 
+def _colons(col: Column) -> Column:
+    return F.length(col) - F.length(F.replace(col, F.lit(":"), F.lit("")))
+
+
 def parse_invoice_ts(text: Column | str = "invoice_date") -> Column:
-    """Invoice time of an export line, null for text that is not a real date."""
-    return parse_timestamp(text, INVOICE_DATE_FORMATS)
+    """Invoice time of an export line, null for text that is not a real date.
+
+    Same result as trying :data:`INVOICE_DATE_FORMATS` in order, but each
+    text is parsed once: the forms differ in shape (slashes or dashes, one or
+    two colons), and text that parses under a form always has its shape, so
+    a cheap shape test picks the only form that can succeed.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    slashed = F.instr(col, "/") > 0
+    colons = _colons(col)
+    month_first, month_first_seconds, year_first = INVOICE_DATE_FORMATS
+    return (
+        F.when(slashed & (colons == 1), F.try_to_timestamp(col, F.lit(month_first)))
+        .when(slashed & (colons == 2), F.try_to_timestamp(col, F.lit(month_first_seconds)))
+        .when(~slashed & (colons == 2), F.try_to_timestamp(col, F.lit(year_first)))
+    )
 
 
 def parse_message_ts(text: Column | str = "invoice_date") -> Column:
-    """Invoice time of a published message (ISO-8601 or the export form)."""
-    return parse_timestamp(text, MESSAGE_DATE_FORMATS)
+    """Invoice time of a published message (ISO-8601 or the export form).
+
+    As :func:`parse_invoice_ts`, the shape of the text (a ``T``, dashes or
+    slashes) picks the forms worth trying.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    iso = [f for f in MESSAGE_DATE_FORMATS if "'T'" in f]
+    spaced, month_first = [f for f in MESSAGE_DATE_FORMATS if "'T'" not in f]
+    return (
+        F.when(F.instr(col, "T") > 0, parse_timestamp(col, iso))
+        .when(F.instr(col, "/") > 0, F.try_to_timestamp(col, F.lit(month_first)))
+        .otherwise(F.try_to_timestamp(col, F.lit(spaced)))
+    )
 
 
 def whole_days_between(earlier: Column | str, later: Column | str) -> Column:

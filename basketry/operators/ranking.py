@@ -87,12 +87,16 @@ def value_rank(
     """Add ``rank_col`` = 1 + number of rows with a strictly smaller ``value_col``.
 
     Equal values share a rank. Rows whose value is null get a null rank and
-    do not count. ``id_col`` must be unique; it only breaks ties for the
-    ordering and never changes a rank.
+    do not count: they sort after every value, so they never precede one.
+    ``id_col`` must be unique; it only breaks ties for the ordering and never
+    changes a rank. The first position of each value comes from a partial
+    aggregation, so a value held by a third of the rows costs one row per
+    task before the shuffle.
     """
-    valued = df.where(F.col(value_col).isNotNull())
-    positioned = ordered_positions(valued, [value_col, id_col], "_pos", ranges)
-    firsts = positioned.groupBy(value_col).agg((F.min("_pos") + 1).alias(rank_col))
-    ranked = positioned.drop("_pos").join(firsts, value_col)
-    missing = df.where(F.col(value_col).isNull()).withColumn(rank_col, F.lit(None).cast("bigint"))
-    return ranked.unionByName(missing.select(*ranked.columns))
+    positioned = ordered_positions(df, [F.asc_nulls_last(value_col), F.asc(id_col)], "_pos", ranges)
+    firsts = (
+        positioned.where(F.col(value_col).isNotNull())
+        .groupBy(value_col)
+        .agg((F.min("_pos") + 1).alias(rank_col))
+    )
+    return positioned.drop("_pos").join(firsts, value_col, "left")

@@ -59,28 +59,31 @@ def encode_messages(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("invoice_no").cast("string").alias("key"), F.to_json(payload).alias("value"))
 
 
-def _text(col: Column) -> Column:
-    return col.cast("string")
-
-
-def decode_payload(value: Column) -> Column:
-    """Struct of the decoded payload fields plus ``corrupt_record``.
+def with_decoded_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the decoded payload fields and ``corrupt_record`` to ``messages``.
 
     A null payload gives null fields and a null ``corrupt_record``. Text that
     is empty, not JSON, not a single object, or has a field of the wrong
     kind is corrupt: every data field is null and the text is kept.
+
+    The payload is parsed once in its own projection; the field extraction
+    above it refers to the parsed struct, and Catalyst does not inline the
+    parse into each reference because it is not a cheap expression.
     """
-    text = _text(value)
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    corrupt = text.isNotNull() & (
-        parsed.isNull() | parsed["_corrupt_record"].isNotNull() | ~text.rlike(r"\}\s*$")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    text = F.col(value_col).cast("string")
+    parsed = messages.withColumn("_text", text).withColumn("_parsed", F.from_json(F.col("_text"), PAYLOAD_SCHEMA, options))
+    t, p = F.col("_text"), F.col("_parsed")
+    flagged = parsed.withColumn(
+        "_corrupt", t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~t.rlike(r"\}\s*$"))
     )
-    ok = ~corrupt
+    ok = ~F.col("_corrupt")
 
     def field(name: str) -> Column:
-        return F.when(ok, parsed[name])
+        return F.when(ok, p[name])
 
-    return F.struct(
+    return flagged.select(
+        *[c for c in messages.columns],
         field("InvoiceNo").alias("invoice_no"),
         field("StockCode").alias("stock_code"),
         field("Description").alias("description"),
@@ -90,22 +93,21 @@ def decode_payload(value: Column) -> Column:
         whole_number_id(field("CustomerID"), T.StringType()).alias("customer_id"),
         field("Country").alias("country"),
         field("TotalAmount").alias("total_amount"),
-        F.when(corrupt, text).alias("corrupt_record"),
+        F.when(F.col("_corrupt"), t).alias("corrupt_record"),
     )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic coordinates plus typed transaction fields and ``corrupt_record``, one row per message."""
-    decoded = messages.select("topic", "partition", "offset", decode_payload(F.col("value")).alias("_d"))
-    return decoded.select("topic", "partition", "offset", "_d.*").select(*STORE_COLUMNS)
+    return with_decoded_payload(messages.select("topic", "partition", "offset", "value")).select(*STORE_COLUMNS)
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload cannot be decoded: ``topic, partition, offset, payload, arrived_at``."""
-    decoded = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrived_at"), decode_payload(F.col("value"))["corrupt_record"].alias("payload")
+    decoded = with_decoded_payload(messages.select("topic", "partition", "offset", "value", F.col("timestamp").alias("arrived_at")))
+    return decoded.where(F.col("corrupt_record").isNotNull()).select(
+        "topic", "partition", "offset", F.col("corrupt_record").alias("payload"), "arrived_at"
     )
-    return decoded.where(F.col("payload").isNotNull()).select("topic", "partition", "offset", "payload", "arrived_at")
 
 
 def stored_transactions(store: DataFrame) -> DataFrame:
