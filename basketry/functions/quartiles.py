@@ -18,11 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
+def _col(c: Column | str | int) -> Column:
+    if isinstance(c, int):
+        return F.lit(c)
     return F.col(c) if isinstance(c, str) else c
 
 
-def quartile(rank: Column | str, n: Column | str) -> Column:
+def quartile(rank: Column | str, n: Column | str | int) -> Column:
     """Quartile 1..4 of a 1-based rank among ``n`` values (null rank gives null)."""
     r = _col(rank).cast("bigint")
     total = _col(n).cast("bigint")

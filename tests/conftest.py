@@ -7,11 +7,17 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are rendered in the Python process's zone; keep it UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -56,5 +62,6 @@ def odd() -> str:
 
 
 @pytest.fixture()
-def scratch() -> str:
-    return tempfile.mkdtemp(prefix="basketry-test-")
+def tmp_path() -> pathlib.Path:
+    """A new scratch folder per test; nothing is deleted afterwards."""
+    return pathlib.Path(tempfile.mkdtemp(prefix="basketry-test-"))
