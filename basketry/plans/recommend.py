@@ -191,5 +191,11 @@ def store_top_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
     recs.write.mode("overwrite").parquet(target)
     stored = spark.read.parquet(target)
-    log.info("recommendations stored at %s", target)
+    reach = ix.coverage(data.matrix).first()
+    log.info(
+        "recommendations stored at %s: %s customers indexed, %s served",
+        target,
+        reach["indexed_customers"],
+        reach["served_customers"],
+    )
     return stored.select("customer_id", "stock_code", "predicted_rating", "rank", "generated_at")

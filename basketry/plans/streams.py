@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.plans.ingest import clean_lines
@@ -66,10 +66,10 @@ def publish_messages(spark: SparkSession, data_dir: str, topic: Topic | None = N
     Returns the published ``key, value`` pairs as the topic holds them.
     """
     topic = topic or Topic(location=f"{run_folder(spark, 'publish')}/topic")
-    publish(encoded_messages(spark, data_dir), topic)
-    published = read_topic(spark, topic).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-    log.info("published to %s", topic.location)
-    return published
+    counted = Observation("published")
+    publish(encoded_messages(spark, data_dir).observe(counted, F.count(F.lit(1)).alias("messages")), topic)
+    log.info("published %s messages to %s", counted.get["messages"], topic.location)
+    return read_topic(spark, topic).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

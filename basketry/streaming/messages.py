@@ -9,7 +9,7 @@ serve batch tables and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +59,23 @@ def encode_messages(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("invoice_no").cast("string").alias("key"), F.to_json(payload).alias("value"))
 
 
-def with_decoded_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def payload_schema_from_sample(spark: SparkSession, sample: str) -> T.StructType:
+    """The payload layout implied by one sample message, plus the corrupt-record field.
+
+    Fields come out sorted by name and typed as the sample's values are, so a
+    sample should write ids as text if producers may send them either way.
+    """
+    ddl = spark.range(1).select(F.schema_of_json(F.lit(sample)).alias("s")).first()["s"]
+    inferred = T.DataType.fromDDL(ddl)
+    return T.StructType([*inferred.fields, T.StructField("_corrupt_record", T.StringType())])
+
+
+def with_decoded_payload(messages: DataFrame, value_col: str = "value", schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Add the decoded payload fields and ``corrupt_record`` to ``messages``.
 
+    ``schema`` is the payload layout to parse with (see
+    :func:`payload_schema_from_sample`); fields are cast to the store's types.
+
     A null payload gives null fields and a null ``corrupt_record``. Text that
     is empty, not JSON, not a single object, or has a field of the wrong
     kind is corrupt: every data field is null and the text is kept.
@@ -72,15 +86,20 @@ def with_decoded_payload(messages: DataFrame, value_col: str = "value") -> DataF
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     text = F.col(value_col).cast("string")
-    parsed = messages.withColumn("_text", text).withColumn("_parsed", F.from_json(F.col("_text"), PAYLOAD_SCHEMA, options))
+    parsed = messages.withColumn("_text", text).withColumn("_parsed", F.from_json(F.col("_text"), schema, options))
     t, p = F.col("_text"), F.col("_parsed")
     flagged = parsed.withColumn(
         "_corrupt", t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~t.rlike(r"\}\s*$"))
     )
     ok = ~F.col("_corrupt")
 
+    declared = {f.name: f.dataType for f in PAYLOAD_SCHEMA.fields}
+
     def field(name: str) -> Column:
-        return F.when(ok, p[name])
+        if name not in schema.fieldNames():
+            return F.lit(None).cast(declared[name])
+        value = F.when(ok, p[name])
+        return value if schema[name].dataType == declared[name] else value.try_cast(declared[name])
 
     return flagged.select(
         *[c for c in messages.columns],

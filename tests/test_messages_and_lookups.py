@@ -60,6 +60,18 @@ def test_decode_ids_prices_and_corrupt(spark):
     assert quarantined == set(range(4, 12))
 
 
+def test_decode_with_schema_from_a_sample(spark):
+    from basketry.streaming.messages import payload_schema_from_sample, with_decoded_payload
+
+    # A sample message made up for the test, with the id written as text.
+    sample = '{"InvoiceNo": "1", "StockCode": "A", "Quantity": 1, "UnitPrice": 1.0, "CustomerID": "12345"}'
+    schema = payload_schema_from_sample(spark, sample)
+    assert "_corrupt_record" in schema.fieldNames()
+    out = with_decoded_payload(_messages(spark, [GOOD % "17850", "oops"]), schema=schema).orderBy("offset").collect()
+    assert (out[0].invoice_no, out[0].quantity, out[0].customer_id, out[0].country) == ("1", 3, 17850, None)
+    assert out[1].corrupt_record == "oops"
+
+
 def test_encode_round_trip(spark):
     clean = spark.createDataFrame(
         [("1001", "A1", 'RED "MUG"', 2, dt.datetime(2011, 1, 5, 9, 0), Decimal("2.5000"), 101, "Norway", Decimal("5.0000"))],
