@@ -100,3 +100,30 @@ def value_rank(
         .agg((F.min("_pos") + 1).alias(rank_col))
     )
     return positioned.drop("_pos").join(firsts, value_col, "left")
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, total_col: str, block: int = 4096) -> DataFrame:
+    """Add ``total_col`` = sum of ``value_col`` over rows with ``order_col`` up to this row's.
+
+    ``order_col`` is an integer key that is unique per row (such as a batch
+    id). Rows are grouped into blocks of ``block`` consecutive keys: each
+    block's sum is a partial aggregation, block offsets are a prefix sum over
+    one row per block, and the running sum inside a block is a window over at
+    most ``block`` rows. No task sees more than one block plus the block table.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order_col) / block))
+    sums = blocked.groupBy("_block").agg(F.sum(value_col).alias("_block_sum"))
+    offsets = sums.select(
+        "_block",
+        F.coalesce(
+            F.sum("_block_sum").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.withColumn("_within", F.sum(value_col).over(within))
+        .join(offsets, "_block")
+        .withColumn(total_col, F.col("_offset") + F.col("_within"))
+        .drop("_block", "_within", "_offset")
+    )

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketry.operators.ranking import ordered_positions, value_rank
+from basketry.operators.ranking import ordered_positions, running_total, value_rank
 
 
 def quartile_py(r: int, n: int) -> int:
@@ -65,3 +65,15 @@ def test_descending_text_order(spark):
 
     out = ordered_positions(keyed, [F.desc("triples"), F.asc("t")], "idx", 2).orderBy("idx").collect()
     assert [r.cid for r in out] == [7, 10, 2, 9]
+
+
+def test_running_total_across_blocks(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randint(0, 9)) for i in range(0, 300) if i % 7]
+    df = spark.createDataFrame(rows, "batch_id long, rows long")
+    got = {r.batch_id: r.total for r in running_total(df, "batch_id", "rows", "total", block=16).collect()}
+    acc, expected = 0, {}
+    for i, v in rows:
+        acc += v
+        expected[i] = acc
+    assert got == expected
