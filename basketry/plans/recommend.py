@@ -127,11 +127,11 @@ def model_location(spark: SparkSession, data_dir: str, params: rec.AlsParams = r
     return f"{checkpoint_root(spark).rstrip('/')}/basketry/models/als-{_model_key(data_dir, params)}"
 
 
-def _saved(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{location}/metadata")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+def _load_saved(location: str) -> ALSModel | None:
+    try:
+        return ALSModel.load(location)
+    except Exception:
+        return None
 
 
 def trained_model(
@@ -143,8 +143,9 @@ def trained_model(
 ) -> ALSModel:
     """The ALS model of ``data_dir``: loaded when already saved, else fitted and saved."""
     location = model_location(spark, data_dir, params)
-    if not refit and _saved(spark, location):
-        return ALSModel.load(location)
+    saved = None if refit else _load_saved(location)
+    if saved is not None:
+        return saved
     data = data or ratings_data(spark, data_dir)
     model = rec.fit_als(data.train, params)
     model.write().overwrite().save(location)
