@@ -74,21 +74,19 @@ def mean_predictor_error(split_ratings: DataFrame) -> DataFrame:
     """
     train = split_ratings.where(F.col("split") == "train")
     test = split_ratings.where(F.col("split") == "test")
-    mean = train.agg(F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+    mean = train.agg(F.avg(F.col("rating").cast("double"))).scalar()
     users = train.select("customer_id").distinct().withColumn("_u", F.lit(True))
     items = train.select("stock_code").distinct().withColumn("_i", F.lit(True))
     flagged = test.join(users, "customer_id", "left").join(items, "stock_code", "left")
     known = F.col("_u").isNotNull() & F.col("_i").isNotNull()
-    # mean has exactly one row.
-    scored = flagged.crossJoin(F.broadcast(mean))
-    sq = F.pow(F.col("rating").cast("double") - F.col("mean_rating"), 2)
-    stats = scored.agg(
+    sq = F.pow(F.col("rating").cast("double") - mean, 2)
+    stats = flagged.agg(
         F.count(F.lit(1)).alias("test_pairs"),
         F.count_if(known).alias("predicted_pairs"),
         F.sqrt(F.avg(sq)).alias("rmse_all"),
         F.sqrt(F.avg(F.when(known, sq))).alias("rmse_predicted"),
     )
-    return mean.crossJoin(stats).select("mean_rating", "test_pairs", "predicted_pairs", "rmse_all", "rmse_predicted")
+    return stats.select(mean.alias("mean_rating"), "test_pairs", "predicted_pairs", "rmse_all", "rmse_predicted")
 
 
 def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ total score, but is still ranked for frequency and monetary value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import whole_days_between
@@ -53,13 +53,11 @@ def customer_activity(clean: DataFrame) -> DataFrame:
 def with_recency(activity: DataFrame) -> DataFrame:
     """Add ``recency``: whole days from each customer's last purchase to the latest of all.
 
-    The anchor is a one-row aggregate of the per-customer table, joined as a
-    broadcast of exactly one row.
+    The anchor is a scalar subquery over the per-customer table: Spark runs
+    it once and uses its value as a constant.
     """
-    anchor = activity.agg(F.max("last_purchase").alias("_anchor"))
-    return activity.crossJoin(F.broadcast(anchor)).withColumn(
-        "recency", whole_days_between("last_purchase", "_anchor")
-    ).drop("_anchor")
+    anchor = activity.agg(F.max("last_purchase")).scalar()
+    return activity.withColumn("recency", whole_days_between("last_purchase", anchor))
 
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
@@ -74,12 +72,15 @@ def frequency_rank(metrics: DataFrame) -> DataFrame:
     ).drop("_fpos")
 
 
-def _counts(metrics: DataFrame) -> DataFrame:
-    return metrics.agg(
-        F.count(F.lit(1)).alias("_n_f"),
-        F.count("recency").alias("_n_r"),
-        F.count("monetary").alias("_n_m"),
-    )
+def _counts(metrics: DataFrame) -> Column:
+    """Customers, customers with a recency and with a monetary value, as one scalar struct."""
+    return metrics.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n_f"),
+            F.count("recency").alias("n_r"),
+            F.count("monetary").alias("n_m"),
+        )
+    ).scalar()
 
 
 def quartile_scores(metrics: DataFrame) -> DataFrame:
@@ -91,14 +92,13 @@ def quartile_scores(metrics: DataFrame) -> DataFrame:
     ranked = frequency_rank(metrics)
     ranked = value_rank(ranked, "recency", "customer_id", "_r_rank")
     ranked = value_rank(ranked, "monetary", "customer_id", "_m_rank")
-    # One row of counts, so the broadcast has a fixed size.
-    scored = ranked.crossJoin(F.broadcast(_counts(metrics)))
-    return scored.select(
+    counts = _counts(metrics)
+    return ranked.select(
         *metrics.columns,
         "frequency_rank",
-        (5 - quartile("_r_rank", "_n_r")).cast("int").alias("r_score"),
-        quartile("frequency_rank", "_n_f").alias("f_score"),
-        quartile("_m_rank", "_n_m").alias("m_score"),
+        (5 - quartile("_r_rank", counts["n_r"])).cast("int").alias("r_score"),
+        quartile("frequency_rank", counts["n_f"]).alias("f_score"),
+        quartile("_m_rank", counts["n_m"]).alias("m_score"),
     )
 
 
@@ -129,22 +129,24 @@ def score_histogram(scores: DataFrame, bins: int = 12) -> DataFrame:
     """
     spark = scores.sparkSession
     valued = scores.where(F.col("rfm_score").isNotNull())
-    bounds = valued.agg(F.min("rfm_score").alias("lo"), F.max("rfm_score").alias("hi"), F.count(F.lit(1)).alias("n"))
-    bounds = bounds.where(F.col("n") > 0).select(
-        F.when(F.col("hi") > F.col("lo"), F.col("lo").cast("double")).otherwise(F.col("lo") - 0.5).alias("lo"),
-        F.when(F.col("hi") > F.col("lo"), F.col("hi").cast("double")).otherwise(F.col("lo") + 0.5).alias("hi"),
-    )
-    span = F.col("hi") - F.col("lo")
-    # bounds has at most one row; broadcasting it is safe at any scale.
-    binned = valued.crossJoin(F.broadcast(bounds)).select(
-        F.least(F.lit(bins - 1), F.floor((F.col("rfm_score") - F.col("lo")) * bins / (F.col("hi") - F.col("lo")))).cast("int").alias("bin")
+    lo_v, hi_v = F.min("rfm_score"), F.max("rfm_score")
+    bounds = valued.select(
+        F.struct(
+            F.when(hi_v > lo_v, lo_v.cast("double")).otherwise(lo_v - 0.5).alias("lo"),
+            F.when(hi_v > lo_v, hi_v.cast("double")).otherwise(lo_v + 0.5).alias("hi"),
+        )
+    ).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
+    binned = valued.select(
+        F.least(F.lit(bins - 1), F.floor((F.col("rfm_score") - lo) * bins / (hi - lo))).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("customers"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return grid.join(counts, "bin", "left").select(
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"))
+    # No scores: the bounds are null and there are no bins.
+    return grid.where(F.col("lo").isNotNull()).join(counts, "bin", "left").select(
         "bin",
-        (F.col("lo") + F.col("bin") * span / bins).alias("bin_start"),
-        (F.col("lo") + (F.col("bin") + 1) * span / bins).alias("bin_end"),
+        (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins).alias("bin_start"),
+        (F.col("lo") + (F.col("bin") + 1) * (F.col("hi") - F.col("lo")) / bins).alias("bin_end"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
     )
 

@@ -157,12 +157,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ratings_data(spark, data_dir)
     model = trained_model(spark, data_dir, data)
     predictions = rec.predict(model, data.test)
-    counts = data.matrix.agg(
+    err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+    scored = predictions.select(F.struct(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))).scalar()
+    return data.matrix.agg(
         F.count_if(F.col("split") == "train").alias("train_pairs"),
         F.count_if(F.col("split") == "test").alias("test_pairs"),
-    )
-    scored = predictions.agg(F.count(F.lit(1)).alias("predicted_pairs")).crossJoin(rec.rmse(predictions))
-    return counts.crossJoin(scored).select("train_pairs", "test_pairs", "predicted_pairs", "rmse")
+    ).select("train_pairs", "test_pairs", scored["n"].alias("predicted_pairs"), scored["rmse"].alias("rmse"))
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,18 +103,18 @@ def customer_rfm_view(invoices: DataFrame) -> DataFrame:
     """Per customer from (customer, invoice) totals: last purchase, distinct invoices, spend, recency.
 
     Recency is counted back from the latest time of all stream lines, a
-    one-row aggregate joined by broadcast.
+    scalar subquery.
     """
     per_customer = invoices.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("monetary").alias("monetary"),
     )
-    anchor = invoices.agg(F.max("last_purchase").alias("_anchor"))
-    return per_customer.crossJoin(F.broadcast(anchor)).select(
+    anchor = invoices.agg(F.max("last_purchase")).scalar()
+    return per_customer.select(
         "customer_id",
         "last_purchase",
         "frequency",
         "monetary",
-        whole_days_between("last_purchase", "_anchor").alias("recency"),
+        whole_days_between("last_purchase", anchor).alias("recency"),
     )
