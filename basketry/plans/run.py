@@ -19,15 +19,16 @@ import datetime as dt
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import run_ingest
 from basketry.plans.recommend import ratings_from_clean, top_recommendations
 from basketry.plans.workspace import checkpoint_root, run_folder, use_utc
 from basketry.streaming.messages import encode_messages
-from basketry.streaming.store import StoreTarget, run_store_stream
+from basketry.streaming.store import DEFAULT_MAX_PER_BATCH, StoreTarget, run_store_stream
 from basketry.streaming.topic import Topic, publish
 
 log = logging.getLogger(__name__)
@@ -52,8 +53,13 @@ def run_batch(
     work_dir: str | None = None,
     topic: Topic | None = None,
     params: rec.AlsParams = rec.AlsParams(),
+    max_per_batch: int = DEFAULT_MAX_PER_BATCH,
 ) -> RunSummary:
-    """Run every step over the exports in ``data_dir``; tables go under ``work_dir``."""
+    """Run every step over the exports in ``data_dir``; tables go under ``work_dir``.
+
+    The topic is consumed at most ``max_per_batch`` messages per micro-batch,
+    so the stream step never reads the whole topic in one batch.
+    """
     use_utc(spark)
     checkpoint_root(spark)
     base = work_dir or run_folder(spark, "batch_run")
@@ -66,11 +72,8 @@ def run_batch(
     data.customers.select("customer_id", "user_idx").write.mode("overwrite").parquet(f"{base}/customer_index")
     data.products.select("stock_code", "item_idx").write.mode("overwrite").parquet(f"{base}/product_index")
     data.matrix.select("user_idx", "item_idx", "rating").write.mode("overwrite").parquet(f"{base}/ratings")
-    pair_counts = data.matrix.agg(
-        F.count(F.lit(1)).alias("rated"),
-        F.count_distinct("customer_id").alias("indexed"),
-        F.count_distinct(F.when(F.col("split") == "train", F.col("customer_id"))).alias("served"),
-    ).first()
+    rated = data.matrix.count()
+    reach = ix.coverage(data.matrix).first()
 
     model = rec.fit_als(data.train, params)
     model.write().overwrite().save(f"{base}/als_model")
@@ -81,19 +84,20 @@ def run_batch(
     recs.write.mode("overwrite").parquet(f"{base}/recommendations")
     stored_recs = spark.read.parquet(f"{base}/recommendations").count()
 
-    publish(encode_messages(clean), topic)
-    published = spark.read.parquet(topic.location).count() if topic.kind == "folder" else report.after_sign_filter
+    sent = Observation("published")
+    publish(encode_messages(clean).observe(sent, F.count(F.lit(1)).alias("messages")), topic)
+    published = sent.get["messages"]
 
     target = StoreTarget(store=f"{base}/store", checkpoint=f"{base}/store_checkpoint", progress=f"{base}/store_progress")
-    run_store_stream(spark, topic, target, max_per_batch=None)
+    run_store_stream(spark, topic, target, max_per_batch=max(max_per_batch, topic.segment_messages))
     stored_messages = spark.read.parquet(target.store).count()
 
     summary = RunSummary(
         raw_rows=report.raw_rows,
         clean_rows=report.after_sign_filter,
-        rated_pairs=int(pair_counts["rated"]),
-        indexed_customers=int(pair_counts["indexed"]),
-        served_customers=int(pair_counts["served"]),
+        rated_pairs=int(rated),
+        indexed_customers=int(reach["indexed_customers"]),
+        served_customers=int(reach["served_customers"]),
         stored_recommendations=int(stored_recs),
         messages_published=int(published),
         messages_stored=int(stored_messages),
