@@ -16,12 +16,15 @@ total score, but is still ranked for frequency and monetary value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import whole_days_between
 from basketry.functions.quartiles import quartile
-from basketry.operators.ranking import ordered_positions, value_rank
+from basketry.operators.ranking import ordered_positions
+from basketry.schema import AMOUNT
 
 RFM_SCORE_COLUMNS = (
     "customer_id",
@@ -72,6 +75,47 @@ def frequency_rank(metrics: DataFrame) -> DataFrame:
     ).drop("_fpos")
 
 
+# Metrics ranked together, in the order of their blocks in the stacked table.
+_RANKED = ("frequency", "recency", "monetary")
+
+
+def metric_ranks(metrics: DataFrame) -> DataFrame:
+    """``customer_id, frequency_rank, recency_rank, monetary_rank`` from one distributed sort.
+
+    The three metrics are stacked into one narrow table of (metric, value,
+    customer) rows and sorted once. Every metric has one row per customer, so
+    metric ``i`` occupies positions ``i n`` to ``(i + 1) n - 1``. The
+    frequency rank is the row's position in its block (ties broken by
+    customer id); the recency and monetary ranks are the first position of
+    the value in its block, so equal values share a rank. Null values sort
+    last and get no rank.
+    """
+    n = metrics.agg(F.count(F.lit(1))).scalar()
+    stacked = reduce(
+        DataFrame.unionByName,
+        [
+            metrics.select(
+                F.lit(i).alias("_metric"), F.col(col).cast(AMOUNT).alias("_value"), "customer_id"
+            )
+            for i, col in enumerate(_RANKED)
+        ],
+    )
+    positioned = ordered_positions(
+        stacked, [F.asc("_metric"), F.asc_nulls_last("_value"), F.asc("customer_id")], "_pos"
+    ).withColumn("_pos", F.col("_pos") - F.col("_metric") * n)
+    firsts = (
+        positioned.where(F.col("_value").isNotNull() & (F.col("_metric") > 0))
+        .groupBy("_metric", "_value")
+        .agg(F.min("_pos").alias("_first"))
+    )
+    ranked = positioned.join(firsts, ["_metric", "_value"], "left").withColumn(
+        "_rank", F.when(F.col("_metric") == 0, F.col("_pos")).otherwise(F.col("_first")) + 1
+    )
+    return ranked.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(f"{col}_rank") for i, col in enumerate(_RANKED)]
+    )
+
+
 def _counts(metrics: DataFrame) -> Column:
     """Customers, customers with a recency and with a monetary value, as one scalar struct."""
     return metrics.select(
@@ -89,16 +133,14 @@ def quartile_scores(metrics: DataFrame) -> DataFrame:
     ``metrics`` is read several times; pass a materialized (checkpointed or
     stored) table.
     """
-    ranked = frequency_rank(metrics)
-    ranked = value_rank(ranked, "recency", "customer_id", "_r_rank")
-    ranked = value_rank(ranked, "monetary", "customer_id", "_m_rank")
     counts = _counts(metrics)
+    ranked = metrics.join(metric_ranks(metrics), "customer_id")
     return ranked.select(
         *metrics.columns,
         "frequency_rank",
-        (5 - quartile("_r_rank", counts["n_r"])).cast("int").alias("r_score"),
+        (5 - quartile("recency_rank", counts["n_r"])).cast("int").alias("r_score"),
         quartile("frequency_rank", counts["n_f"]).alias("f_score"),
-        quartile("_m_rank", counts["n_m"]).alias("m_score"),
+        quartile("monetary_rank", counts["n_m"]).alias("m_score"),
     )
 
 
