@@ -48,6 +48,35 @@ def product_index(triples: DataFrame) -> DataFrame:
     return indexed.select("stock_code", "triples", F.col("_pos").cast("int").alias("item_idx"))
 
 
+def dictionaries(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customer and product dictionaries (as :func:`customer_index` and :func:`product_index`) from one sort.
+
+    Both are stacked into one table of (dictionary, triples, id as text)
+    rows and sorted once: customers come first, so a product's index is its
+    position minus the number of customers.
+    """
+    customers = triples.groupBy("customer_id").agg(F.count(F.lit(1)).alias("triples"))
+    products = triples.groupBy("stock_code").agg(F.count(F.lit(1)).alias("triples"))
+    stacked = customers.select(
+        F.lit(0).alias("_dict"), "triples", F.col("customer_id").cast("string").alias("_text"), "customer_id",
+        F.lit(None).cast("string").alias("stock_code"),
+    ).unionByName(
+        products.select(
+            F.lit(1).alias("_dict"), "triples", F.col("stock_code").alias("_text"),
+            F.lit(None).cast("bigint").alias("customer_id"), "stock_code",
+        )
+    )
+    positioned = ordered_positions(stacked, [F.asc("_dict"), F.desc("triples"), F.asc("_text")], "_pos")
+    n_customers = customers.agg(F.count(F.lit(1))).scalar()
+    customer_index_df = positioned.where(F.col("_dict") == 0).select(
+        "customer_id", "triples", F.col("_pos").cast("int").alias("user_idx")
+    )
+    product_index_df = positioned.where(F.col("_dict") == 1).select(
+        "stock_code", "triples", (F.col("_pos") - n_customers).cast("int").alias("item_idx")
+    )
+    return customer_index_df, product_index_df
+
+
 def rating_matrix(ratings: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Ratings under dense indices: ``user_idx, item_idx, rating`` plus the original ids.
 

@@ -47,13 +47,12 @@ class RatingsData:
 def ratings_from_clean(clean: DataFrame) -> RatingsData:
     """Triples, dictionaries and the split rating matrix.
 
-    The triples and the matrix are checkpointed; the dictionaries are built
-    on checkpointed sorted ranges and only add a broadcast of range offsets.
+    The triples and the matrix are checkpointed; both dictionaries come from
+    one checkpointed distributed sort and only add a broadcast of range offsets.
     """
     checkpoint_root(clean.sparkSession)
     triples = ix.distinct_interactions(clean).checkpoint(eager=True)
-    customers = ix.customer_index(triples)
-    products = ix.product_index(triples)
+    customers, products = ix.dictionaries(triples)
     matrix = ix.with_split(ix.rating_matrix(ix.interaction_ratings(triples), customers, products)).checkpoint(eager=True)
     return RatingsData(triples, customers, products, matrix)
 

@@ -114,6 +114,9 @@ def test_indices(clean):
     items = {r.stock_code: r.item_idx for r in interactions.product_index(triples).collect()}
     assert users == {101: 0, 102: 1, 103: 2, 104: 3}
     assert items == {"A1": 0, "B2": 1, "C3": 2}
+    both = interactions.dictionaries(triples)
+    assert {r.customer_id: r.user_idx for r in both[0].collect()} == users
+    assert {r.stock_code: r.item_idx for r in both[1].collect()} == items
 
 
 def test_top_products_and_months(clean):
