@@ -77,3 +77,36 @@ def test_running_total_across_blocks(spark):
         acc += v
         expected[i] = acc
     assert got == expected
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_stacked_metric_ranks_match_brute_force(spark, ranges):
+    from decimal import Decimal
+
+    from basketry.operators import rfm
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    try:
+        rng = random.Random(ranges)
+        # A third of the customers share one frequency and one spend, and some have no recency.
+        rows = []
+        for cid in range(300):
+            hot = cid % 3 == 0
+            rows.append(
+                (
+                    cid * 7 - 100,
+                    None if cid % 11 == 0 else rng.randint(0, 30),
+                    1 if hot else rng.randint(1, 40),
+                    Decimal("5.0000") if hot else Decimal(rng.randint(1, 5000)) / 100,
+                )
+            )
+        metrics = spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary decimal(38,4)")
+        got = {r.customer_id: r for r in rfm.metric_ranks(metrics).collect()}
+        by_freq = sorted(rows, key=lambda t: (t[2], t[0]))
+        for cid, rec, freq, mon in rows:
+            r = got[cid]
+            assert r.frequency_rank == by_freq.index((cid, rec, freq, mon)) + 1
+            assert r.recency_rank == (None if rec is None else 1 + sum(1 for t in rows if t[1] is not None and t[1] < rec))
+            assert r.monetary_rank == 1 + sum(1 for t in rows if t[3] < mon)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
