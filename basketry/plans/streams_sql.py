@@ -7,7 +7,8 @@ queries over ``retail_messages``.
 
 from basketry.plans.ingest_sql import CLEAN_TRANSACTIONS
 
-_KIND_OK = """
+# True when the payload v is one JSON object whose numeric fields hold numbers.
+DECODABLE_PAYLOAD = """
   CASE WHEN json_valid(v) THEN
     CASE WHEN json_type(v) = 'OBJECT' THEN
       coalesce(json_type(v, '$.Quantity') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
@@ -19,7 +20,7 @@ _KIND_OK = """
 
 DECODE_TRANSACTION_MESSAGES = f"""
 WITH m AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM retail_messages),
-p AS (SELECT *, v IS NOT NULL AND NOT coalesce({_KIND_OK}, false) AS corrupt FROM m),
+p AS (SELECT *, v IS NOT NULL AND NOT coalesce({DECODABLE_PAYLOAD}, false) AS corrupt FROM m),
 d AS (
   SELECT topic, "partition", "offset",
          CASE WHEN NOT corrupt THEN json_extract_string(v, '$.InvoiceNo') END AS invoice_no,
@@ -44,7 +45,7 @@ FROM d
 QUARANTINE_CORRUPT_MESSAGES = f"""
 WITH m AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM retail_messages)
 SELECT topic, "partition", "offset", v AS payload, "timestamp" AS arrived_at
-FROM m WHERE v IS NOT NULL AND NOT coalesce({_KIND_OK}, false)
+FROM m WHERE v IS NOT NULL AND NOT coalesce({DECODABLE_PAYLOAD}, false)
 """
 
 MESSAGE_TS_EXPR = r"""
