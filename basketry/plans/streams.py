@@ -77,13 +77,13 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(captured_messages(spark, data_dir))
 
 
-def _targets(spark: SparkSession, job: str) -> tuple[str, StoreTarget]:
+def _targets(spark: SparkSession, job: str, progress: bool = True, quarantine: bool = False) -> tuple[str, StoreTarget]:
     base = run_folder(spark, job)
     return base, StoreTarget(
         store=f"{base}/store",
         checkpoint=f"{base}/checkpoint",
-        progress=f"{base}/progress",
-        quarantine=f"{base}/quarantine",
+        progress=f"{base}/progress" if progress else None,
+        quarantine=f"{base}/quarantine" if quarantine else None,
     )
 
 
@@ -136,7 +136,7 @@ def paced_store_stream(
 
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose payload cannot be decoded, set aside while the stream runs."""
-    base, target = _targets(spark, "quarantine_stream")
+    base, target = _targets(spark, "quarantine_stream", quarantine=True)
     topic = replay_topic(spark, data_dir, f"{base}/topic")
     run_store_stream(spark, topic, target)
     return spark.read.parquet(target.quarantine).select("topic", "partition", "offset", "payload", "arrived_at")
