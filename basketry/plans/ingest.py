@@ -55,9 +55,9 @@ def invoice_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the lines cleaning removes, with the reason, to a quarantine table and return it."""
+    """Write the lines cleaning removes, with the reason, to a new quarantine table and return it."""
     target = out_dir or f"{run_folder(spark, 'rejected_lines')}/rejected"
-    rejected_lines(stacked_lines(spark, data_dir)).write.mode("overwrite").parquet(target)
+    rejected_lines(stacked_lines(spark, data_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -84,7 +84,7 @@ def run_ingest(spark: SparkSession, data_dir: str, clean_path: str) -> IngestRep
     observed = Observation("ingest")
     per_source = [F.count_if(F.col("source") == F.lit(name)).alias(f"rows_{name}") for name in EXPORT_TABLES]
     raw = raw.observe(observed, *funnel_metrics(), *per_source)
-    clean_transactions(raw).write.mode("overwrite").parquet(clean_path)
+    clean_transactions(raw).write.parquet(clean_path)
     metrics = observed.get
     report = IngestReport(
         clean_path=clean_path,

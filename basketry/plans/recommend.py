@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import clean_lines
-from basketry.plans.workspace import checkpoint_root, run_folder
+from basketry.plans.workspace import checkpoint_root, read_latest_snapshot, run_folder, write_snapshot
 from basketry.schema import EXPORT_TABLES
 
 log = logging.getLogger(__name__)
@@ -103,12 +104,12 @@ def recommender_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_rating_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the customer index, product index and rating tables; return the ratings."""
+    """Write the customer index, product index and rating tables to a new folder; return the ratings."""
     target = out_dir or run_folder(spark, "ratings")
     data = ratings_data(spark, data_dir)
-    data.customers.select("customer_id", "user_idx").write.mode("overwrite").parquet(f"{target}/customer_index")
-    data.products.select("stock_code", "item_idx").write.mode("overwrite").parquet(f"{target}/product_index")
-    data.matrix.select("user_idx", "item_idx", "rating").write.mode("overwrite").parquet(f"{target}/ratings")
+    data.customers.select("customer_id", "user_idx").write.parquet(f"{target}/customer_index")
+    data.products.select("stock_code", "item_idx").write.parquet(f"{target}/product_index")
+    data.matrix.select("user_idx", "item_idx", "rating").write.parquet(f"{target}/ratings")
     return spark.read.parquet(f"{target}/ratings")
 
 
@@ -140,14 +141,17 @@ def trained_model(
     params: rec.AlsParams = rec.AlsParams(),
     refit: bool = False,
 ) -> ALSModel:
-    """The ALS model of ``data_dir``: loaded when already saved, else fitted and saved."""
+    """The ALS model of ``data_dir``: loaded when already saved, else fitted and saved.
+
+    ``refit`` fits a new model and saves it beside the shared one.
+    """
     location = model_location(spark, data_dir, params)
     saved = None if refit else _load_saved(location)
     if saved is not None:
         return saved
     data = data or ratings_data(spark, data_dir)
     model = rec.fit_als(data.train, params)
-    model.write().overwrite().save(location)
+    model.save(f"{location}-refit-{uuid.uuid4().hex}" if refit else location)
     return model
 
 
@@ -176,7 +180,7 @@ def model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ratings_data(spark, data_dir)
     model = trained_model(spark, data_dir, data)
     target = f"{run_folder(spark, 'als_factors')}/factors"
-    rec.factor_table(model, data.customers, data.products).write.mode("overwrite").parquet(target)
+    rec.factor_table(model, data.customers, data.products).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -186,15 +190,19 @@ def top_recommendations(data: RatingsData, model: ALSModel, n: int = 10) -> Data
     return rec.decode_recommendations(rec.flatten_recommendations(nested), data.customers, data.products)
 
 
-def store_top_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recommend ten products to every rated customer and store them, replacing any earlier run."""
+def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Recommend ten products to every rated customer and store them as a new snapshot of ``table``.
+
+    The new snapshot replaces the previous run's rows for readers; earlier
+    snapshots stay on storage.
+    """
     data = ratings_data(spark, data_dir)
     model = trained_model(spark, data_dir, data)
-    target = out_dir or f"{run_folder(spark, 'recommendations')}/recommendations"
+    target = table or f"{run_folder(spark, 'recommendations')}/recommendations"
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
-    recs.write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    write_snapshot(recs, target)
+    stored = read_latest_snapshot(spark, target)
     reach = ix.coverage(data.matrix).first()
     log.info(
         "recommendations stored at %s: %s customers indexed, %s served",

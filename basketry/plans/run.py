@@ -26,9 +26,9 @@ from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import run_ingest
 from basketry.plans.recommend import ratings_from_clean, top_recommendations
-from basketry.plans.workspace import checkpoint_root, run_folder, use_utc
+from basketry.plans.workspace import checkpoint_root, read_latest_snapshot, run_folder, use_utc, write_snapshot
 from basketry.streaming.messages import encode_messages
-from basketry.streaming.store import DEFAULT_MAX_PER_BATCH, StoreTarget, run_store_stream
+from basketry.streaming.store import DEFAULT_MAX_PER_BATCH, StoreTarget, read_store, run_store_stream
 from basketry.streaming.topic import Topic, publish
 
 log = logging.getLogger(__name__)
@@ -54,11 +54,14 @@ def run_batch(
     topic: Topic | None = None,
     params: rec.AlsParams = rec.AlsParams(),
     max_per_batch: int = DEFAULT_MAX_PER_BATCH,
+    recommendations_table: str | None = None,
 ) -> RunSummary:
     """Run every step over the exports in ``data_dir``; tables go under ``work_dir``.
 
     The topic is consumed at most ``max_per_batch`` messages per micro-batch,
-    so the stream step never reads the whole topic in one batch.
+    so the stream step never reads the whole topic in one batch. Passing the
+    same ``recommendations_table`` to every run makes each run's
+    recommendations a new snapshot that replaces the previous run's.
     """
     use_utc(spark)
     checkpoint_root(spark)
@@ -69,20 +72,21 @@ def run_batch(
     clean = spark.read.parquet(report.clean_path)
 
     data = ratings_from_clean(clean)
-    data.customers.select("customer_id", "user_idx").write.mode("overwrite").parquet(f"{base}/customer_index")
-    data.products.select("stock_code", "item_idx").write.mode("overwrite").parquet(f"{base}/product_index")
-    data.matrix.select("user_idx", "item_idx", "rating").write.mode("overwrite").parquet(f"{base}/ratings")
+    data.customers.select("customer_id", "user_idx").write.parquet(f"{base}/customer_index")
+    data.products.select("stock_code", "item_idx").write.parquet(f"{base}/product_index")
+    data.matrix.select("user_idx", "item_idx", "rating").write.parquet(f"{base}/ratings")
     rated = data.matrix.count()
     reach = ix.coverage(data.matrix).first()
 
     model = rec.fit_als(data.train, params)
-    model.write().overwrite().save(f"{base}/als_model")
+    model.save(f"{base}/als_model")
     error = rec.rmse(rec.predict(model, data.test)).first()["rmse"]
 
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
-    recs.write.mode("overwrite").parquet(f"{base}/recommendations")
-    stored_recs = spark.read.parquet(f"{base}/recommendations").count()
+    recommendations = recommendations_table or f"{base}/recommendations"
+    write_snapshot(recs, recommendations)
+    stored_recs = read_latest_snapshot(spark, recommendations).count()
 
     sent = Observation("published")
     publish(encode_messages(clean).observe(sent, F.count(F.lit(1)).alias("messages")), topic)
@@ -90,7 +94,7 @@ def run_batch(
 
     target = StoreTarget(store=f"{base}/store", checkpoint=f"{base}/store_checkpoint", progress=f"{base}/store_progress")
     run_store_stream(spark, topic, target, max_per_batch=max(max_per_batch, topic.segment_messages))
-    stored_messages = spark.read.parquet(target.store).count()
+    stored_messages = read_store(spark, target.store).count()
 
     summary = RunSummary(
         raw_rows=report.raw_rows,

@@ -24,6 +24,7 @@ from basketry.streaming.store import (
     DEFAULT_TRIGGER_SECONDS,
     StoreTarget,
     batch_progress,
+    read_quarantine,
     read_store,
     run_store_stream,
 )
@@ -139,7 +140,7 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base, target = _targets(spark, "quarantine_stream", quarantine=True)
     topic = replay_topic(spark, data_dir, f"{base}/topic")
     run_store_stream(spark, topic, target)
-    return spark.read.parquet(target.quarantine).select("topic", "partition", "offset", "payload", "arrived_at")
+    return read_quarantine(spark, target.quarantine)
 
 
 def stored_for_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

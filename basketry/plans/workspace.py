@@ -9,10 +9,11 @@ single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,3 +49,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def _snapshot_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(df: DataFrame, table: str) -> str:
+    """Add ``df`` as a new snapshot of the table at ``table``; return the snapshot id.
+
+    Snapshots are ``snapshot=<id>`` folders whose ids sort by time. A new
+    snapshot replaces the previous one for readers of
+    :func:`read_latest_snapshot`; earlier snapshots are left in place.
+    """
+    snapshot = _snapshot_id()
+    df.write.parquet(f"{table.rstrip('/')}/snapshot={snapshot}")
+    return snapshot
+
+
+def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The most recent snapshot of a table written with :func:`write_snapshot`.
+
+    Only the snapshot ids (one row per snapshot) reach the driver; the data
+    is read from the latest snapshot's folder alone.
+    """
+    ids = [r["snapshot"] for r in spark.read.parquet(table).select("snapshot").distinct().collect()]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot under {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/snapshot={max(ids)}")

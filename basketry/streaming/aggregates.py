@@ -4,9 +4,9 @@ Each report is a Structured Streaming aggregation in **update** mode: Spark's
 state store holds the running totals per key (partitioned across tasks and
 checkpointed), and every micro-batch emits only the keys it changed. Those
 changed rows are written with ``foreachBatch`` into an *update log*, one
-``batch_id=N`` partition per batch with dynamic overwrite, so a replayed
-batch replaces itself. The current report is the latest row per key of the
-log, found with a partial aggregation (``max_by`` over the batch id).
+committed attempt per batch, so a replayed batch is read once. The current report is the latest row per key of the
+log, found with a partial aggregation (``max_by`` over the batch id); see
+:mod:`basketry.streaming.store` for how batches are committed.
 
 There is no watermark: a message that arrives weeks late still updates its
 own month or customer, as the reports require. The state therefore grows
@@ -24,11 +24,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.dates import utc_month, whole_days_between
 from basketry.streaming.messages import stream_lines
-from basketry.streaming.store import decode_stream, write_batch_partition
+from basketry.schema import MESSAGE_SCHEMA
+from basketry.streaming.store import decode_stream, read_batches, write_batch_partition
 from basketry.streaming.topic import Topic, subscribe
 
 
@@ -88,10 +90,17 @@ def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def report_schema(spark: SparkSession, report: str) -> T.StructType:
+    """Columns of the update log of ``report`` (the same plan over an empty batch of messages)."""
+    aggregate, _ = REPORTS[report]
+    empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+    return aggregate(stream_lines(decode_stream(empty))).schema
+
+
 def read_report(spark: SparkSession, report: str, log_path: str) -> DataFrame:
-    """Current rows of ``report`` from its update log."""
+    """Current rows of ``report`` from the committed batches of its update log."""
     _, keys = REPORTS[report]
-    return latest_rows(spark.read.parquet(log_path), keys)
+    return latest_rows(read_batches(spark, log_path, report_schema(spark, report)), keys)
 
 
 def top_products_view(products: DataFrame, k: int = 10) -> DataFrame:
