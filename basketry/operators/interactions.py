@@ -107,6 +107,17 @@ def with_split(ratings: DataFrame, train_percent: int = TRAIN_PERCENT, seed: str
     return ratings.withColumn("split", F.when(in_train, F.lit("train")).otherwise(F.lit("test")))
 
 
+def with_random_split(ratings: DataFrame, train_fraction: float = TRAIN_PERCENT / 100, seed: int = int(SPLIT_SEED)) -> DataFrame:
+    """Add ``split`` drawn with Spark's seeded ``rand``, as ``DataFrame.randomSplit`` does.
+
+    Unlike :func:`with_split`, which pair lands where depends on how the
+    ratings are partitioned, so the result can change between clusters.
+    """
+    return ratings.withColumn(
+        "split", F.when(F.rand(seed) < train_fraction, F.lit("train")).otherwise(F.lit("test"))
+    )
+
+
 def coverage(split_ratings: DataFrame) -> DataFrame:
     """One row: customers with a rating, customers with a training pair, and the difference."""
     per_customer = split_ratings.groupBy("customer_id").agg(

@@ -62,3 +62,11 @@ def test_split_is_stable_and_about_eighty_percent(spark):
     assert a == b
     share = sum(1 for s in a.values() if s == "train") / len(a)
     assert 0.7 < share < 0.9
+
+
+def test_random_split_is_an_option(spark):
+    ratings = _planted(spark)
+    split = interactions.with_random_split(ratings).groupBy("split").count().collect()
+    counts = {r.split: r["count"] for r in split}
+    assert set(counts) == {"train", "test"} and sum(counts.values()) == 1200
+    assert 0.7 < counts["train"] / 1200 < 0.9
