@@ -151,7 +151,17 @@ def trained_model(
         return saved
     data = data or ratings_data(spark, data_dir)
     model = rec.fit_als(data.train, params)
-    model.save(f"{location}-refit-{uuid.uuid4().hex}" if refit else location)
+    if refit:
+        model.save(f"{location}-refit-{uuid.uuid4().hex}")
+        return model
+    try:
+        model.save(location)
+    except Exception:
+        # Another job saved its fit of the same data first; share that one.
+        shared = _load_saved(location)
+        if shared is None:
+            raise
+        return shared
     return model
 
 
