@@ -6,7 +6,8 @@ checkpointed), and every micro-batch emits only the keys it changed. Those
 changed rows are written with ``foreachBatch`` into an *update log*, one
 committed attempt per batch, so a replayed batch is read once. The current report is the latest row per key of the
 log, found with a partial aggregation (``max_by`` over the batch id); see
-:mod:`basketry.streaming.store` for how batches are committed.
+:mod:`basketry.streaming.store` for how batches are committed. ``compact_report``
+folds the log into a snapshot so reads stay cheap on long-running streams.
 
 There is no watermark: a message that arrives weeks late still updates its
 own month or customer, as the reports require. The state therefore grows
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.dates import utc_month, whole_days_between
 from basketry.streaming.messages import stream_lines
+from basketry.plans.workspace import read_latest_snapshot, write_snapshot
 from basketry.schema import MESSAGE_SCHEMA
 from basketry.streaming.store import decode_stream, read_batches, write_batch_partition
 from basketry.streaming.topic import Topic, subscribe
@@ -97,10 +99,50 @@ def report_schema(spark: SparkSession, report: str) -> T.StructType:
     return aggregate(stream_lines(decode_stream(empty))).schema
 
 
-def read_report(spark: SparkSession, report: str, log_path: str) -> DataFrame:
-    """Current rows of ``report`` from the committed batches of its update log."""
+COMPACTED = "_compacted"
+
+
+def _compacted_base(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The latest compaction of an update log, or None when it was never compacted."""
+    try:
+        return read_latest_snapshot(spark, f"{log_path.rstrip('/')}/{COMPACTED}")
+    except Exception:
+        return None
+
+
+def _current_rows(spark: SparkSession, report: str, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """Latest rows of the report, and the committed log they were computed from (with ``batch_id``)."""
     _, keys = REPORTS[report]
-    return latest_rows(read_batches(spark, log_path, report_schema(spark, report)), keys)
+    log = read_batches(spark, log_path, report_schema(spark, report))
+    base = _compacted_base(spark, log_path)
+    if base is not None:
+        through = base.select("through_batch").first()
+        if through is not None:
+            # Only batches after the compaction are read; the rest is pruned by batch_id.
+            log = log.where(F.col("batch_id") > through[0]).unionByName(
+                base.withColumnRenamed("through_batch", "batch_id").select(*log.columns)
+            )
+    return latest_rows(log, keys), log
+
+
+def read_report(spark: SparkSession, report: str, log_path: str) -> DataFrame:
+    """Current rows of ``report``: its last compaction plus the committed batches after it."""
+    return _current_rows(spark, report, log_path)[0]
+
+
+def compact_report(spark: SparkSession, report: str, log_path: str) -> int | None:
+    """Fold every committed batch of the update log into a new compacted snapshot.
+
+    Later reads start from the snapshot and read only newer batches, so the
+    cost of a read stops growing with the life of the stream. Nothing is
+    deleted. Returns the last batch folded in (None for an empty log).
+    """
+    rows, log = _current_rows(spark, report, log_path)
+    through = log.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    write_snapshot(rows.withColumn("through_batch", F.lit(through).cast("bigint")), f"{log_path.rstrip('/')}/{COMPACTED}")
+    return int(through)
 
 
 def top_products_view(products: DataFrame, k: int = 10) -> DataFrame:
