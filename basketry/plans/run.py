@@ -92,7 +92,7 @@ def run_batch(
     publish(encode_messages(clean).observe(sent, F.count(F.lit(1)).alias("messages")), topic)
     published = sent.get["messages"]
 
-    target = StoreTarget(store=f"{base}/store", checkpoint=f"{base}/store_checkpoint", progress=f"{base}/store_progress")
+    target = StoreTarget(store=f"{base}/store", checkpoint=f"{base}/store_checkpoint")
     run_store_stream(spark, topic, target, max_per_batch=max(max_per_batch, topic.segment_messages))
     stored_messages = read_store(spark, target.store).count()
 

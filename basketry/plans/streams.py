@@ -78,12 +78,11 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(captured_messages(spark, data_dir))
 
 
-def _targets(spark: SparkSession, job: str, progress: bool = True, quarantine: bool = False) -> tuple[str, StoreTarget]:
+def _targets(spark: SparkSession, job: str, quarantine: bool = False) -> tuple[str, StoreTarget]:
     base = run_folder(spark, job)
     return base, StoreTarget(
         store=f"{base}/store",
         checkpoint=f"{base}/checkpoint",
-        progress=f"{base}/progress" if progress else None,
         quarantine=f"{base}/quarantine" if quarantine else None,
     )
 
@@ -117,7 +116,7 @@ def restarted_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per committed micro-batch and the running total, across restarts."""
     target = _interrupted_run(spark, data_dir, "stream_progress")
-    return batch_progress(spark, target.progress)
+    return batch_progress(spark, target.store)
 
 
 def paced_store_stream(
