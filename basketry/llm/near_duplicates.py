@@ -103,11 +103,18 @@ def _signatures(shingle_words: int):
 
 
 def _links(ids: np.ndarray, blocks: np.ndarray, link) -> pa.RecordBatch:
-    """Apply ``link(begin, end)`` to each run of equal ``blocks``; give the linked ids."""
-    edges = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1, append=blocks[-1] + 1)) if len(blocks) else []
-    pairs = [(i + begin, j + begin) for begin, end in zip(edges, edges[1:]) for i, j in link(begin, end)]
-    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-    return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+    """Apply ``link(begin, end)`` to each run of equal ``blocks``; link every item it reached with the least id there.
+
+    As each block names its groups by their least id, blocks with the same members repeat the same links.
+    """
+    least, first = ids.copy(), np.arange(len(ids))
+    edges = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1, append=blocks[-1] + 1))
+    for begin, end in zip(edges, edges[1:]):
+        for i, j in link(begin, end):  # i was reached before j
+            top = first[begin + j] = first[begin + i]
+            least[top] = min(least[top], ids[begin + j])
+    linked = ids != least[first]
+    return pa.RecordBatch.from_arrays([pa.array(least[first][linked]), pa.array(ids[linked])], ["a", "b"])
 
 
 def _similar_sketches(similarity: float):
