@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.subwords import default_tokenizer, subword_encoder
-from basketry.plans.workspace import run_folder, table_path
+from basketry.plans.workspace import checkpoint_root, run_folder, table_path
 
 # Lengths of the four values that each control byte describes.
 _LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3) + 1
@@ -118,11 +118,10 @@ def write_token_files(
     rank_of[ids] = np.arange(len(ids))
     spark.createDataFrame(list(enumerate(ids.tolist())), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
 
-    packed = encoded.mapInArrow(
-        _pack_rows(rank_of, dtype), "doc_id long, place long, n_tokens long, control binary, data binary"
-    )
-    ordered = packed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    ordered.write.option("compression", "zstd").parquet(f"{folder}/documents")
+    # Ordered before packing: finding the ranges reads the rows once more.
+    ordered = encoded.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
+    schema = "doc_id long, place long, n_tokens long, control binary, data binary"
+    ordered.mapInArrow(_pack_rows(rank_of, dtype), schema).write.option("compression", "zstd").parquet(f"{folder}/documents")
 
 
 def _unpack_rows(id_of: np.ndarray):
@@ -175,8 +174,9 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read a token file set and say where each document's ids lie in the whole stream, with their checksum."""
+    checkpoint_root(spark)
     sums = read_token_files(spark, folder).mapInArrow(_checksums, "doc_id long, place long, n_tokens long, ids_crc32 long")
-    return with_starts(sums, "n_tokens", "place", "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(sums.checkpoint(), "n_tokens", "place", "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
