@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 # A space between white space may not start a token; such texts are encoded whole.
 _SPACE_INSIDE_GAP = re.compile(r"\s \s")
 _LINE = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
-_MOST_PIECES = 1_000_000
+_MOST_PIECES = 500_000
 
 
 class _Pieces(dict):
@@ -34,9 +34,8 @@ class _Pieces(dict):
             ids = self[lines[1]] + encoder.first["\n"] + encoder.first[lines[2]]
         else:
             ids = encoder.encode_directly(self.before + piece)
-        if len(self) >= _MOST_PIECES:  # bounds memory; pieces are encoded again when they return
-            self.clear()
-        self[piece] = ids
+        if len(self) < _MOST_PIECES:  # bounds memory; frequent pieces come early
+            self[piece] = ids
         return ids
 
 
