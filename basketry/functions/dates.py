@@ -6,8 +6,6 @@ times without a zone are read as UTC and months are cut in UTC.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,63 +13,39 @@ from pyspark.sql import functions as F
 # two digits; the year takes exactly four; a date that does not exist fails.
 INVOICE_DATE_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "yyyy-M-d H:mm:ss")
 
-# Forms of the invoice date found in published messages: ISO-8601 with a
-# zone (2011-06-01T17:00:00.000Z), ISO without one, or the export form.
-MESSAGE_DATE_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSS",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-M-d H:mm:ss",
-    "M/d/yyyy H:mm",
-)
-
-DAY_MICROS = 86_400_000_000
-
-
-def parse_timestamp(text: Column | str, formats: Sequence[str] = INVOICE_DATE_FORMATS) -> Column:
-    """First successful parse of ``text`` under ``formats``; null when none fits."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
+# The same forms by their digits; the formats alone also accept longer and signed numbers.
+_MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_MONTH_FIRST_SECONDS = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 
+# ISO-8601 with optional seconds, fraction and zone, with a T or a space.
+_ISO = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[T ]([0-9]{1,2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 
-def _colons(col: Column) -> Column:
-    return F.length(col) - F.length(F.replace(col, F.lit(":"), F.lit("")))
+DAY_MICROS = 86_400_000_000
 
 
 def parse_invoice_ts(text: Column | str = "invoice_date") -> Column:
     """Invoice time of an export line, null for text that is not a real date.
 
-    Same result as trying :data:`INVOICE_DATE_FORMATS` in order, but each
-    text is parsed once: the forms differ in shape (slashes or dashes, one or
-    two colons), and text that parses under a form always has its shape, so
-    a cheap shape test picks the only form that can succeed.
+    The digits of a text pick the one form of :data:`INVOICE_DATE_FORMATS`
+    that it can have, so each text is parsed once.
     """
     col = F.col(text) if isinstance(text, str) else text
-    slashed = F.instr(col, "/") > 0
-    colons = _colons(col)
-    month_first, month_first_seconds, year_first = INVOICE_DATE_FORMATS
-    return (
-        F.when(slashed & (colons == 1), F.try_to_timestamp(col, F.lit(month_first)))
-        .when(slashed & (colons == 2), F.try_to_timestamp(col, F.lit(month_first_seconds)))
-        .when(~slashed & (colons == 2), F.try_to_timestamp(col, F.lit(year_first)))
-    )
+    parsed = [F.try_to_timestamp(col, F.lit(form)) for form in INVOICE_DATE_FORMATS]
+    return F.when(col.rlike(_MONTH_FIRST), parsed[0]).when(col.rlike(_MONTH_FIRST_SECONDS), parsed[1]).when(col.rlike(_YEAR_FIRST), parsed[2])
 
 
 def parse_message_ts(text: Column | str = "invoice_date") -> Column:
-    """Invoice time of a published message (ISO-8601 or the export form).
+    """Invoice time of a published message: any ISO-8601 time, or the export form without seconds.
 
-    As :func:`parse_invoice_ts`, the shape of the text (a ``T``, dashes or
-    slashes) picks the forms worth trying.
+    A time without a zone is in UTC; digits beyond microseconds are dropped.
     """
     col = F.col(text) if isinstance(text, str) else text
-    iso = [f for f in MESSAGE_DATE_FORMATS if "'T'" in f]
-    spaced, month_first = [f for f in MESSAGE_DATE_FORMATS if "'T'" not in f]
-    return (
-        F.when(F.instr(col, "T") > 0, parse_timestamp(col, iso))
-        .when(F.instr(col, "/") > 0, F.try_to_timestamp(col, F.lit(month_first)))
-        .otherwise(F.try_to_timestamp(col, F.lit(spaced)))
+    seconds = F.regexp_extract(col, _ISO, 3)
+    whole = F.concat(
+        F.regexp_extract(col, _ISO, 1), F.lit("T"), F.regexp_extract(col, _ISO, 2), F.when(seconds == "", ":00").otherwise(seconds), F.regexp_extract(col, _ISO, 4)
     )
+    return F.when(col.rlike(_ISO), whole.try_cast("timestamp")).when(col.rlike(_MONTH_FIRST), F.try_to_timestamp(col, F.lit(INVOICE_DATE_FORMATS[0])))
 
 
 def whole_days_between(earlier: Column | str, later: Column | str) -> Column:

@@ -41,7 +41,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per export plus a total row with a null ``source``."""
-    return source_counts(stacked_lines(spark, data_dir))
+    return source_counts(stacked_lines(spark, data_dir), EXPORT_TABLES)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

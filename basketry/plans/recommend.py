@@ -1,8 +1,9 @@
 """Recommendation jobs: ratings, dictionaries, training, evaluation and storage.
 
-The fitted model is saved under the session's checkpoint root, keyed by the
-exports folder and the ALS settings, so the evaluation, prediction and
-recommendation jobs of one data set share a single fit.
+The fitted model is saved under the configured checkpoint folder, keyed by the
+ratings it was fitted on and the ALS settings, so the evaluation, prediction
+and recommendation jobs of one data set share a single fit, and changed data
+lead to a new one.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import clean_lines
-from basketry.plans.workspace import checkpoint_root, read_latest_snapshot, run_folder, write_snapshot
+from basketry.plans.workspace import checkpoint_root, folders, lasting_root, read_latest_snapshot, run_folder, write_snapshot
 from basketry.schema import EXPORT_TABLES
 
 log = logging.getLogger(__name__)
@@ -113,62 +113,38 @@ def build_rating_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{target}/ratings")
 
 
-def _model_key(data_dir: str, params: rec.AlsParams) -> str:
-    parts = [data_dir.rstrip("/"), repr(params)]
-    for name in EXPORT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def _model_key(data: RatingsData, params: rec.AlsParams) -> str:
+    """Names the training pairs with their indices, in any order, and the settings."""
+    row = F.xxhash64("user_idx", "item_idx", "rating", "customer_id", "stock_code")
+    pairs = data.train.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("x"), F.sum(F.pmod(row, F.lit(1 << 31))).alias("s")).first()
+    return hashlib.sha1(repr((tuple(pairs), params)).encode()).hexdigest()[:16]
 
 
-def model_location(spark: SparkSession, data_dir: str, params: rec.AlsParams = rec.AlsParams()) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/basketry/models/als-{_model_key(data_dir, params)}"
+def trained_model(data: RatingsData, params: rec.AlsParams = rec.AlsParams(), refit: bool = False) -> ALSModel:
+    """The ALS model of these ratings: loaded if any session has saved it, else fitted and saved.
 
-
-def _load_saved(location: str) -> ALSModel | None:
-    try:
-        return ALSModel.load(location)
-    except Exception:
-        return None
-
-
-def trained_model(
-    spark: SparkSession,
-    data_dir: str,
-    data: RatingsData | None = None,
-    params: rec.AlsParams = rec.AlsParams(),
-    refit: bool = False,
-) -> ALSModel:
-    """The ALS model of ``data_dir``: loaded when already saved, else fitted and saved.
-
-    ``refit`` fits a new model and saves it beside the shared one.
+    Models lie under the configured checkpoint folder, named by the ratings
+    they were fitted on, with the customer and product dictionaries beside
+    them. ``refit`` fits anew and saves under a new name.
     """
-    location = model_location(spark, data_dir, params)
-    saved = None if refit else _load_saved(location)
-    if saved is not None:
-        return saved
-    data = data or ratings_data(spark, data_dir)
+    spark = data.matrix.sparkSession
+    models = f"{lasting_root(spark).rstrip('/')}/basketry/models/als-{_model_key(data, params)}"
+    saved = [] if refit else sorted(name for name in folders(spark, models) if name.startswith("done="))
+    if saved:
+        return ALSModel.load(f"{models}/{saved[-1].removeprefix('done=')}")
     model = rec.fit_als(data.train, params)
-    if refit:
-        model.save(f"{location}-refit-{uuid.uuid4().hex}")
-        return model
-    try:
-        model.save(location)
-    except Exception:
-        # Another job saved its fit of the same data first; share that one.
-        shared = _load_saved(location)
-        if shared is None:
-            raise
-        return shared
+    name = uuid.uuid4().hex  # jobs that fit the same ratings at once save side by side
+    model.save(f"{models}/{name}")
+    data.customers.select("customer_id", "user_idx").write.parquet(f"{models}/customers-{name}")
+    data.products.select("stock_code", "item_idx").write.parquet(f"{models}/products-{name}")
+    spark.range(1).write.parquet(f"{models}/done={name}")  # last, so a half-written model is never loaded
     return model
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) the model and report train, test and predicted pairs and hold-out RMSE."""
     data = ratings_data(spark, data_dir)
-    model = trained_model(spark, data_dir, data)
+    model = trained_model(data)
     predictions = rec.predict(model, data.test)
     err = F.col("rating").cast("double") - F.col("prediction").cast("double")
     scored = predictions.select(F.struct(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))).scalar()
@@ -181,14 +157,14 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rating of every test pair whose customer and product occur in training."""
     data = ratings_data(spark, data_dir)
-    model = trained_model(spark, data_dir, data)
+    model = trained_model(data)
     return rec.predict(model, data.test).select("customer_id", "stock_code", "rating", "prediction")
 
 
 def model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) the model and return its saved customer and product factors."""
     data = ratings_data(spark, data_dir)
-    model = trained_model(spark, data_dir, data)
+    model = trained_model(data)
     target = f"{run_folder(spark, 'als_factors')}/factors"
     rec.factor_table(model, data.customers, data.products).write.parquet(target)
     return spark.read.parquet(target)
@@ -207,8 +183,8 @@ def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | N
     snapshots stay on storage.
     """
     data = ratings_data(spark, data_dir)
-    model = trained_model(spark, data_dir, data)
-    target = table or f"{run_folder(spark, 'recommendations')}/recommendations"
+    model = trained_model(data)
+    target = table or f"{lasting_root(spark).rstrip('/')}/basketry/recommendations"
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
     write_snapshot(recs, target)

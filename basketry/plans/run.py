@@ -66,7 +66,7 @@ def run_batch(
     use_utc(spark)
     checkpoint_root(spark)
     base = work_dir or run_folder(spark, "batch_run")
-    topic = topic or Topic(location=f"{base}/topic")
+    topic = topic or Topic(location=f"{base}/topic", segment_messages=min(10_000, max_per_batch))
 
     report = run_ingest(spark, data_dir, f"{base}/transactions")
     clean = spark.read.parquet(report.clean_path)
@@ -93,7 +93,7 @@ def run_batch(
     published = sent.get["messages"]
 
     target = StoreTarget(store=f"{base}/store", checkpoint=f"{base}/store_checkpoint")
-    run_store_stream(spark, topic, target, max_per_batch=max(max_per_batch, topic.segment_messages))
+    run_store_stream(spark, topic, target, max_per_batch=max_per_batch)
     stored_messages = read_store(spark, target.store).count()
 
     summary = RunSummary(

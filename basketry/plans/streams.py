@@ -41,16 +41,20 @@ def captured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, MESSAGES_TABLE))
 
 
+def _files_per_batch(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def replay_topic(spark: SparkSession, data_dir: str, folder: str, batches: int | None = None) -> Topic:
     """Write the captured messages into a folder topic that streams can consume.
 
-    With ``batches``, files are sized so that the whole capture takes about
-    that many micro-batches of one file each.
+    With ``batches``, files are so small that each of that many micro-batches
+    has several files for every core.
     """
     messages = captured_messages(spark, data_dir)
     segment = 10_000
     if batches:
-        segment = max(1, math.ceil(messages.count() / batches))
+        segment = max(1, math.ceil(messages.count() / (batches * _files_per_batch(spark))))
     topic = Topic(location=folder, segment_messages=segment)
     capture(messages, topic)
     return topic
@@ -98,7 +102,7 @@ def store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _interrupted_run(spark: SparkSession, data_dir: str, job: str) -> StoreTarget:
     base, target = _targets(spark, job)
     topic = replay_topic(spark, data_dir, f"{base}/topic", batches=6)
-    limit = topic.segment_messages
+    limit = topic.segment_messages * _files_per_batch(spark)
     # Stop twice part-way, then drain, then restart once more with nothing left.
     run_store_stream(spark, topic, target, max_per_batch=limit, stop_after_batches=2)
     run_store_stream(spark, topic, target, max_per_batch=limit, stop_after_batches=2)

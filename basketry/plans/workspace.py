@@ -35,6 +35,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Where later sessions find models and stored results: the configured checkpoint folder itself.
+
+    Spark keeps each session's checkpoints in a new folder below it. A session without a configured folder keeps
+    everything in its own.
+    """
+    root = checkpoint_root(spark)
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or root
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished tables directly below ``path``, which may be missing, on any file system of Spark's."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return []
+    below = [status.getPath() for status in files.listStatus(where) if status.isDirectory()]
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return [p.getName() for p in below if files.exists(done(p, "_SUCCESS"))]
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs read and report every time in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -71,10 +92,9 @@ def write_snapshot(df: DataFrame, table: str) -> str:
 def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The most recent snapshot of a table written with :func:`write_snapshot`.
 
-    Only the snapshot ids (one row per snapshot) reach the driver; the data
-    is read from the latest snapshot's folder alone.
+    Snapshots are found by listing their folders, so an empty one counts too.
     """
-    ids = [r["snapshot"] for r in spark.read.parquet(table).select("snapshot").distinct().collect()]
+    ids = [name for name in folders(spark, table) if name.startswith("snapshot=")]
     if not ids:
         raise FileNotFoundError(f"no snapshot under {table}")
-    return spark.read.parquet(f"{table.rstrip('/')}/snapshot={max(ids)}")
+    return spark.read.parquet(f"{table.rstrip('/')}/{max(ids)}")

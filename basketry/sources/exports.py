@@ -73,16 +73,14 @@ def stacked_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_by_position(read_exports(spark, data_dir))
 
 
-def source_counts(stacked: DataFrame) -> DataFrame:
-    """Rows per source plus a total row whose ``source`` is null.
+def source_counts(stacked: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Rows per named source, also if it has none, plus a total row whose ``source`` is null.
 
     One pass with partial aggregation; only the ``source`` column is read.
     """
-    return (
-        stacked.rollup("source")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("source", "rows")
-    )
+    named = stacked.sparkSession.createDataFrame([(name,) for name in names], "source string")
+    counts = stacked.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    return named.join(counts, "source", "left").rollup("source").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
 
 
 __all__ = [

@@ -36,6 +36,14 @@ PAYLOAD_SCHEMA = T.StructType(
 
 DATA_COLUMNS = STORE_COLUMNS[3:-1]
 
+# Fields of a payload's schema whose JSON value is neither null nor of the field's kind. Customer numbers may be
+# written as numbers or as text.
+_WRONG_KIND = (
+    r"\b(?:InvoiceNo|StockCode|Description|InvoiceDate|Country): (?!STRING|VOID)"
+    r"|\b(?:Quantity|UnitPrice|TotalAmount): (?!BIGINT|DECIMAL|DOUBLE|VOID)"
+)
+_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
+
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -84,12 +92,21 @@ def with_decoded_payload(messages: DataFrame, value_col: str = "value", schema:
     above it refers to the parsed struct, and Catalyst does not inline the
     parse into each reference because it is not a cheap expression.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
     text = F.col(value_col).cast("string")
-    parsed = messages.withColumn("_text", text).withColumn("_parsed", F.from_json(F.col("_text"), schema, options))
-    t, p = F.col("_text"), F.col("_parsed")
+    # In brackets, anything that follows the first object makes the text a longer array or no JSON at all.
+    kinds = F.schema_of_variant(F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
+    parsed = (
+        messages.withColumn("_text", text)
+        .withColumn("_parsed", F.from_json(F.col("_text"), schema, options))
+        .withColumn("_kinds", F.coalesce(kinds, F.lit("")))
+    )
+    t, p, k = F.col("_text"), F.col("_parsed"), F.col("_kinds")
+    one_object = k.startswith("ARRAY<OBJECT<") & t.rlike(r"\}\s*$") & (F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$[1]", "variant").isNull())
+    odd_id = p["CustomerID"].isNotNull() & ~p["CustomerID"].cast("string").rlike(_NUMBER) if "CustomerID" in schema.fieldNames() else F.lit(False)
     flagged = parsed.withColumn(
-        "_corrupt", t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~t.rlike(r"\}\s*$"))
+        "_corrupt",
+        t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~one_object | k.rlike(_WRONG_KIND) | F.coalesce(odd_id, F.lit(False))),
     )
     ok = ~F.col("_corrupt")
 

@@ -79,8 +79,8 @@ def clean(raw):
 
 
 def test_source_counts(raw):
-    counts = {r.source: r.rows for r in source_counts(raw).collect()}
-    assert counts == {"a": 5, "b": 5, "c": 3, None: 13}
+    counts = {r.source: r.rows for r in source_counts(raw, ["a", "b", "c", "empty"]).collect()}
+    assert counts == {"a": 5, "b": 5, "c": 3, "empty": 0, None: 13}
 
 
 def test_quoted_comma_and_float_ids(raw):

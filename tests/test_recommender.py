@@ -70,3 +70,15 @@ def test_random_split_is_an_option(spark):
     counts = {r.split: r["count"] for r in split}
     assert set(counts) == {"train", "test"} and sum(counts.values()) == 1200
     assert 0.7 < counts["train"] / 1200 < 0.9
+
+
+def test_changed_ratings_lead_to_a_new_model(spark):
+    """The second fit is reused; one more sale is enough for another."""
+    from basketry.plans.recommend import ratings_from_clean, trained_model
+
+    sales = [(100 + i % 7, f"P{i % 5}", i % 3 + 1) for i in range(60)]
+    schema = "customer_id bigint, stock_code string, quantity bigint"
+    same = [trained_model(ratings_from_clean(spark.createDataFrame(sales, schema))) for _ in range(2)]
+    changed = trained_model(ratings_from_clean(spark.createDataFrame([*sales, *((200, f"P{i}", 9) for i in range(5))], schema)))
+    users = [model.userFactors.count() for model in (*same, changed)]
+    assert same[0].uid == same[1].uid != changed.uid and users[0] < users[2]
