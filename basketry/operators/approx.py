@@ -1,8 +1,8 @@
 """Bounded-memory estimates for bases too large to count or rank exactly.
 
-* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
-  mergeable, so Spark combines them map-side, and exact while a sketch is
-  still in its list or set mode (well past 100 distinct values).
+* Distinct counts use Apache DataSketches sketches, which Spark combines
+  map-side: theta sketches per customer, exact until a sketch is full
+  (thousands of invoices), and smaller HLL sketches per month.
 * Top products use the frequent-items sketch behind ``approx_top_k``: one
   pass, memory bounded by the number of items tracked, with a per-item error
   of at most a small fraction of the row count.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import utc_month
 from basketry.plans.workspace import checkpoint_root
 
-# log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative error.
+# log2 of the theta sketch size: exact up to 2^14 invoices, then about 0.8% relative error.
 FREQUENCY_SKETCH_LG_K = 14
 # 2^16 buckets give about 0.4% relative error.
 CUSTOMER_SKETCH_LG_K = 16
@@ -30,14 +30,10 @@ TOP_K_TRACKED = 10_000
 QUANTILE_ACCURACY = 100_000
 
 
-def distinct_estimate(col: Column | str, lg_k: int) -> Column:
-    """HLL estimate of the number of distinct non-null values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
-
-
 def customer_frequency_estimates(clean: DataFrame, lg_k: int = FREQUENCY_SKETCH_LG_K) -> DataFrame:
     """``customer_id, frequency_estimate``: estimated distinct invoices per customer."""
-    return clean.groupBy("customer_id").agg(distinct_estimate("invoice_no", lg_k).cast("bigint").alias("frequency_estimate"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("invoice_no", lg_k))
+    return clean.groupBy("customer_id").agg(estimate.cast("bigint").alias("frequency_estimate"))
 
 
 def top_products_estimate(clean: DataFrame, k: int = 10, tracked: int = TOP_K_TRACKED) -> DataFrame:

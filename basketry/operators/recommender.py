@@ -16,6 +16,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.plans.workspace import checkpoint_root
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -70,13 +72,15 @@ def mean_predictor_error(split_ratings: DataFrame) -> DataFrame:
 
     One row: ``mean_rating, test_pairs, predicted_pairs, rmse_all,
     rmse_predicted``, where predicted pairs are test pairs whose customer and
-    product both occur in training.
+    product both occur in training. The known customers and products are
+    checkpointed, so that Spark can split the pairs of a best-selling product.
     """
+    checkpoint_root(split_ratings.sparkSession)
     train = split_ratings.where(F.col("split") == "train")
     test = split_ratings.where(F.col("split") == "test")
     mean = train.agg(F.avg(F.col("rating").cast("double"))).scalar()
-    users = train.select("customer_id").distinct().withColumn("_u", F.lit(True))
-    items = train.select("stock_code").distinct().withColumn("_i", F.lit(True))
+    users = train.select("customer_id").distinct().withColumn("_u", F.lit(True)).checkpoint()
+    items = train.select("stock_code").distinct().withColumn("_i", F.lit(True)).checkpoint()
     flagged = test.join(users, "customer_id", "left").join(items, "stock_code", "left")
     known = F.col("_u").isNotNull() & F.col("_i").isNotNull()
     sq = F.pow(F.col("rating").cast("double") - mean, 2)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import whole_days_between
 from basketry.functions.quartiles import quartile
 from basketry.operators.ranking import ordered_positions
+from basketry.plans.workspace import checkpoint_root
 from basketry.schema import AMOUNT
 
 RFM_SCORE_COLUMNS = (
@@ -64,8 +65,13 @@ def with_recency(activity: DataFrame) -> DataFrame:
 
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
-    """One row per customer: ``customer_id, recency, frequency, monetary``."""
-    return with_recency(customer_activity(clean)).select("customer_id", "recency", "frequency", "monetary")
+    """One row per customer: ``customer_id, recency, frequency, monetary``.
+
+    The per-customer table is checkpointed, so that the latest purchase of all
+    comes from it and not from a second pass over the transactions.
+    """
+    checkpoint_root(clean.sparkSession)
+    return with_recency(customer_activity(clean).checkpoint()).select("customer_id", "recency", "frequency", "monetary")
 
 
 def frequency_rank(metrics: DataFrame) -> DataFrame:
@@ -89,6 +95,9 @@ def metric_ranks(metrics: DataFrame) -> DataFrame:
     customer id); the recency and monetary ranks are the first position of
     the value in its block, so equal values share a rank. Null values sort
     last and get no rank.
+
+    The first positions are checkpointed: Spark splits a join on a value that
+    very many customers share only when the other side is a stored table.
     """
     n = metrics.agg(F.count(F.lit(1))).scalar()
     stacked = reduce(
@@ -103,13 +112,12 @@ def metric_ranks(metrics: DataFrame) -> DataFrame:
     positioned = ordered_positions(
         stacked, [F.asc("_metric"), F.asc_nulls_last("_value"), F.asc("customer_id")], "_pos"
     ).withColumn("_pos", F.col("_pos") - F.col("_metric") * n)
-    firsts = (
-        positioned.where(F.col("_value").isNotNull() & (F.col("_metric") > 0))
-        .groupBy("_metric", "_value")
-        .agg(F.min("_pos").alias("_first"))
-    )
-    ranked = positioned.join(firsts, ["_metric", "_value"], "left").withColumn(
-        "_rank", F.when(F.col("_metric") == 0, F.col("_pos")).otherwise(F.col("_first")) + 1
+    tied = positioned.where(F.col("_value").isNotNull() & (F.col("_metric") > 0))
+    firsts = tied.groupBy("_metric", "_value").agg((F.min("_pos") + 1).alias("_rank")).checkpoint()
+    ranked = (
+        positioned.where(F.col("_metric") == 0)
+        .select("_metric", "customer_id", (F.col("_pos") + 1).alias("_rank"))
+        .unionByName(tied.join(firsts, ["_metric", "_value"]).select("_metric", "customer_id", "_rank"))
     )
     return ranked.groupBy("customer_id").agg(
         *[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(f"{col}_rank") for i, col in enumerate(_RANKED)]

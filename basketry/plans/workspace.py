@@ -45,6 +45,12 @@ def lasting_root(spark: SparkSession) -> str:
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or root
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system of Spark's."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the finished tables directly below ``path``, which may be missing, on any file system of Spark's."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -88,3 +88,46 @@ def test_quartile_of_literal_counts(spark):
     df = spark.createDataFrame([(r,) for r in range(1, 9)], "r long")
     got = [row.q for row in df.select(quartile("r", 8).alias("q")).orderBy("r").collect()]
     assert got == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_invoice_counts_up_to_a_hundred_are_exact_for_many_customers(spark):
+    lines = spark.range(2_000_000).selectExpr("id % 20000 AS customer_id", "concat('I', id) AS invoice_no")
+    counts = approx.customer_frequency_estimates(lines).groupBy("frequency_estimate").count().collect()
+    assert [tuple(r) for r in counts] == [(100, 20_000)]
+
+
+def _skewed_joins(df) -> int:
+    """Skewed joins in the plan that Spark ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_hot_keys_are_split(spark):
+    """Two thirds of the rows share a product, a customer or a spend."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        hot = "if(id % 3 = 0, id, 7)"
+        recs = spark.range(0, 60_000, 1, 8).selectExpr("id AS customer_id", f"concat('P', {hot}) AS stock_code", "0.5D AS predicted_rating", "1 AS rank")
+        lines = recs.selectExpr(
+            "stock_code", "'x' AS description", "CAST(1 AS DECIMAL(18,4)) AS unit_price", "'UK' AS country",
+            "current_timestamp() AS invoice_ts", "'I1' AS invoice_no",
+        )
+        assert _skewed_joins(catalog.enrich_recommendations(recs, catalog.product_attributes(lines)))
+
+        requests = spark.range(0, 60_000, 1, 8).selectExpr("id AS request_id", f"CAST({hot} AS STRING) AS customer_text")
+        assert _skewed_joins(catalog.validate_requests(requests, recs))
+
+        metrics = spark.range(0, 60_000, 1, 8).selectExpr("id AS customer_id", "id % 50 AS recency", "1L AS frequency", f"CAST({hot} AS DECIMAL(38,4)) AS monetary")
+        assert _skewed_joins(rfm.metric_ranks(metrics.checkpoint()))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
