@@ -60,14 +60,14 @@ def add_line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("total_amount", line_total())
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Clean stacked raw lines into the transactions table (see module docstring)."""
+def clean_transactions(raw: DataFrame, *also: str) -> DataFrame:
+    """Clean stacked raw lines into the transactions table (see module docstring), with the columns ``also`` of ``raw``."""
     return (
         raw.transform(drop_null_rows)
         .transform(add_invoice_ts)
         .transform(filter_positive)
         .transform(add_line_total)
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *also)
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.plans.workspace import checkpoint_root
@@ -134,3 +134,43 @@ def factor_table(model: ALSModel, customers: DataFrame, products: DataFrame) ->
         F.lit("product").alias("side"), F.lit(None).cast("bigint").alias("customer_id"), "stock_code", "features"
     )
     return users.unionByName(items)
+
+
+def ranking_quality(split_ratings: DataFrame, recs: DataFrame, n: int = 10) -> DataFrame:
+    """How many held-out purchases the recommended products contain, against the ``n`` most popular products.
+
+    ``split_ratings`` has one row per customer and product, with ``split``;
+    ``recs`` has ``customer_id, stock_code, rank``. Customers with both a
+    training and a test pair are judged. One row: ``customers``, then for
+    the model's list and for the popular one ``hits``, the mean ``recall``
+    and the mean ``ndcg`` (a hit at rank r gains 1 / log2(r + 1)).
+    """
+    bought = split_ratings.where(F.col("split") == "train").groupBy("stock_code").agg(F.count(F.lit(1)).alias("pairs"))
+    best = bought.orderBy(F.desc("pairs"), "stock_code").limit(n)
+    popular = best.select(
+        "stock_code", F.row_number().over(Window.orderBy(F.desc("pairs"), "stock_code")).alias("popular_rank")
+    )
+    listed = recs.where(F.col("rank") <= n).select("customer_id", "stock_code", F.col("rank").alias("model_rank"))
+    # The popular list has n rows.
+    pairs = split_ratings.join(listed, ["customer_id", "stock_code"], "left").join(F.broadcast(popular), "stock_code", "left")
+    tested = F.col("split") == "test"
+    gain = lambda rank: F.coalesce(F.sum(F.when(tested, 1 / F.log2(F.col(rank) + 1))), F.lit(0.0))
+    per_customer = pairs.groupBy("customer_id").agg(
+        F.count_if(~tested).alias("trained"),
+        F.count_if(tested).alias("tested"),
+        *[F.count_if(tested & F.col(f"{name}_rank").isNotNull()).alias(f"{name}_hits") for name in ("model", "popular")],
+        *[gain(f"{name}_rank").alias(f"{name}_gain") for name in ("model", "popular")],
+    )
+    reachable = F.sequence(F.lit(1), F.least("tested", F.lit(n)).cast("int"))
+    ideal = F.aggregate(reachable, F.lit(0.0), lambda total, rank: total + 1 / F.log2(rank + 1))
+    judged = per_customer.where((F.col("trained") > 0) & (F.col("tested") > 0)).withColumn("ideal", ideal)
+    measures = [
+        measure
+        for name in ("model", "popular")
+        for measure in (
+            F.coalesce(F.sum(f"{name}_hits"), F.lit(0)).alias(f"{name}_hits"),
+            F.avg(F.col(f"{name}_hits") / F.col("tested")).alias(f"{name}_recall"),
+            F.avg(F.col(f"{name}_gain") / F.col("ideal")).alias(f"{name}_ndcg"),
+        )
+    ]
+    return judged.agg(F.count(F.lit(1)).alias("customers"), *measures)

@@ -89,3 +89,15 @@ MONTHLY_REVENUE = f"""
 SELECT strftime(invoice_ts, '%Y-%m') AS month, CAST(sum(total_amount) AS DECIMAL(38,4)) AS total_sales
 FROM ({CLEAN_TRANSACTIONS}) c WHERE invoice_ts IS NOT NULL GROUP BY 1
 """
+
+COHORT_RETENTION = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_ts) AS month FROM ({CLEAN_TRANSACTIONS}) c WHERE year(invoice_ts) > 1900
+),
+joined AS (SELECT customer_id, min(month) AS first FROM active GROUP BY 1),
+sizes AS (SELECT first, count(*) AS cohort_size FROM joined GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort_month, CAST(datediff('month', first, month) AS INTEGER) AS months_since,
+       cohort_size, count(*) AS customers, count(*) / cohort_size AS retention
+FROM active JOIN joined USING (customer_id) JOIN sizes USING (first)
+GROUP BY first, month, cohort_size
+"""

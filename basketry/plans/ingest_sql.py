@@ -29,11 +29,11 @@ CASE WHEN regexp_full_match(invoice_date,
 END
 """
 
-CLEAN_TRANSACTIONS = f"""
+CLEAN_LINES_WITH_SOURCE = f"""
 SELECT invoice_no, stock_code, description, quantity,
        {INVOICE_TS_EXPR} AS invoice_ts,
        unit_price, customer_id, country,
-       CAST(quantity * unit_price AS DECIMAL(38,4)) AS total_amount
+       CAST(quantity * unit_price AS DECIMAL(38,4)) AS total_amount, source
 FROM ({STACKED_LINES}) s
 WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
   AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND unit_price IS NOT NULL
@@ -41,6 +41,8 @@ WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT N
   AND quantity > 0 AND unit_price > 0
 """
 
+CLEAN_TRANSACTIONS = f"SELECT * EXCLUDE (source) FROM ({CLEAN_LINES_WITH_SOURCE}) c"
+
 SOURCE_ROW_COUNTS = f"""
 SELECT source, count(*) AS rows FROM ({STACKED_LINES}) s GROUP BY ROLLUP (source)
 """

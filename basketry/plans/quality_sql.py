@@ -1,7 +1,7 @@
 """DuckDB statements of what the data-quality reports return, for testing them."""
 
-from basketry.plans.ingest_sql import STACKED_LINES
-from basketry.plans.streams_sql import DECODABLE_PAYLOAD, MESSAGE_TS_EXPR
+from basketry.plans.ingest_sql import CLEAN_LINES_WITH_SOURCE, STACKED_LINES
+from basketry.plans.streams_sql import CLEAN_SALES, DECODABLE_PAYLOAD, MESSAGE_TS_EXPR
 
 _DECODED = f"""
 WITH m AS (SELECT topic, "partition", "offset", key, value, "timestamp" AS arrived_at, decode(value) AS v
@@ -66,3 +66,22 @@ SELECT source, count(*) AS invoices,
        sum(CASE WHEN sources > 1 THEN lines ELSE 0 END) AS lines_in_shared_invoices
 FROM per JOIN across USING (invoice_no) GROUP BY source
 """
+
+SALES_COUNTED_ONCE = f"""
+WITH sent AS (SELECT DISTINCT topic, key, value FROM retail_messages),
+received AS (
+  WITH retail_messages AS (SELECT topic, 0 AS "partition", 0 AS "offset", NULL::TIMESTAMP AS "timestamp", value FROM sent)
+  {CLEAN_SALES}
+),
+lines AS (
+  SELECT *, CASE source WHEN 'retail_lines' THEN 1 WHEN 'retail_lines_0910' THEN 2 ELSE 3 END AS place
+  FROM ({CLEAN_LINES_WITH_SOURCE}) e
+  UNION ALL SELECT *, 'retail_messages', 4 FROM received
+),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY invoice_no, stock_code, quantity, unit_price, customer_id, source) AS copies FROM lines
+)
+SELECT * EXCLUDE (place, copies) FROM counted
+QUALIFY place = first_value(place) OVER (
+  PARTITION BY invoice_no, stock_code, quantity, unit_price, customer_id ORDER BY copies DESC, place)
+"""

@@ -197,3 +197,9 @@ def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | N
         reach["served_customers"],
     )
     return stored.select("customer_id", "stock_code", "predicted_rating", "rank", "generated_at")
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store recommendations and measure their held-out hits, recall and NDCG against the ten most popular products."""
+    stored = store_top_recommendations(spark, data_dir)
+    return rec.ranking_quality(ratings_split(spark, data_dir), stored)

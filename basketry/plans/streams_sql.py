@@ -68,15 +68,17 @@ WHERE corrupt_record IS NULL
                CAST(unit_price AS VARCHAR), CAST(customer_id AS VARCHAR), country, CAST(total_amount AS VARCHAR)) IS NOT NULL
 """
 
-STREAM_LINES = f"""
-SELECT invoice_no, stock_code, customer_id, {MESSAGE_TS_EXPR} AS invoice_ts,
-       CAST(quantity * unit_price AS DECIMAL(38,4)) AS amount
+CLEAN_SALES = f"""
+SELECT invoice_no, stock_code, description, quantity, {MESSAGE_TS_EXPR} AS invoice_ts, unit_price, customer_id, country,
+       CAST(quantity * unit_price AS DECIMAL(38,4)) AS total_amount
 FROM ({DECODE_TRANSACTION_MESSAGES}) d
 WHERE corrupt_record IS NULL AND invoice_no IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
   AND quantity IS NOT NULL AND invoice_date IS NOT NULL AND unit_price IS NOT NULL AND customer_id IS NOT NULL
   AND country IS NOT NULL AND quantity > 0 AND unit_price > 0
 """
 
+STREAM_LINES = f"SELECT invoice_no, stock_code, customer_id, invoice_ts, total_amount AS amount FROM ({CLEAN_SALES}) s"
+
 STREAMING_MONTHLY_REVENUE = f"""
 SELECT strftime(invoice_ts, '%Y-%m') AS month, CAST(sum(amount) AS DECIMAL(38,4)) AS total_sales
 FROM ({STREAM_LINES}) s WHERE invoice_ts IS NOT NULL GROUP BY 1

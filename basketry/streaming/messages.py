@@ -162,17 +162,36 @@ def stored_transactions(store: DataFrame) -> DataFrame:
     )
 
 
+def sales_of(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with every field present and quantity and price above zero."""
+    present = F.lit(True)
+    for c in ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"):
+        present = present & F.col(c).isNotNull()
+    return decoded.where(F.col("corrupt_record").isNull() & present & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+
+
+def clean_sales(decoded: DataFrame) -> DataFrame:
+    """Sales among decoded messages, with the columns of clean transactions."""
+    return sales_of(decoded).select(
+        "invoice_no",
+        "stock_code",
+        "description",
+        "quantity",
+        parse_message_ts("invoice_date").alias("invoice_ts"),
+        "unit_price",
+        "customer_id",
+        "country",
+        (F.col("quantity") * F.col("unit_price")).cast(AMOUNT).alias("total_amount"),
+    )
+
+
 def stream_lines(decoded: DataFrame) -> DataFrame:
     """Decoded sales usable for live reports.
 
-    Every field present, quantity and price above zero, ``invoice_ts``
-    parsed as for stored transactions and ``amount`` = quantity x price.
-    Producer retries stay, so they count each time.
+    ``invoice_ts`` is parsed as for stored transactions and ``amount`` is
+    quantity x price. Producer retries stay, so they count each time.
     """
-    present = F.lit(True)
-    for c in ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"):
-        present = present & F.col(c).isNotNull()
-    return decoded.where(F.col("corrupt_record").isNull() & present & (F.col("quantity") > 0) & (F.col("unit_price") > 0)).select(
+    return sales_of(decoded).select(
         "invoice_no",
         "stock_code",
         "customer_id",
