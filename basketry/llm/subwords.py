@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 # A space between white space may not start a token; such texts are encoded whole.
 _SPACE_INSIDE_GAP = re.compile(r"\s \s")
 _LINE = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
+_ENDS = tuple(".,;:")
 _MOST_PIECES = 500_000
 
 
@@ -28,7 +30,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         encoder = self.encoder
-        if len(piece) > 1 and piece[-1] in ".,;:" and piece[-2].isalnum():  # punctuation starts a token after a letter
+        if len(piece) > 1 and piece[-1] in _ENDS and piece[-2].isalnum():  # punctuation starts a token after a letter
             ids = self[piece[:-1]] + encoder.first[piece[-1]]
         elif "\n" in piece and (lines := _LINE.fullmatch(piece)):
             ids = self[lines[1]] + encoder.first["\n"] + encoder.first[lines[2]]
@@ -49,9 +51,25 @@ class SubwordEncoder:
         self.dtype = np.dtype("<u2") if self.size <= 1 << 16 else np.dtype("<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first, self.later = _Pieces(self, ""), _Pieces(self, " ")
+        ids = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(ids.values()) + 1, bool)  # byte-level files write a space as \u0120
+        self.after_space[[i for token, i in ids.items() if token[0] == "\u0120"]] = True
 
     def encode_directly(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype).tobytes()
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode the unknown words among ``pieces`` in one call, and cut their ids where a token has a space."""
+        known = self.later.__contains__
+        new = {p[:-1] if p[-1:] in _ENDS and p[-2:-1].isalnum() else p for p in filterfalse(known, set(pieces))}
+        words = [*filterfalse(known, " ".join(new).split())]  # a piece with a line break gives its words
+        if not words:
+            return {}
+        ids = self.encode_directly(" " + " ".join(words))
+        size = self.dtype.itemsize
+        starts = (np.flatnonzero(self.after_space[np.frombuffer(ids, self.dtype)]) * size).tolist()
+        return {word: ids[a:b] for word, a, b in zip(words, starts, [*starts[1:], len(ids)], strict=True)}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``dtype``; none for null."""
@@ -60,7 +78,13 @@ class SubwordEncoder:
         if _SPACE_INSIDE_GAP.search(text) or any(s in text for s in self.special):
             return self.encode_directly(text)
         first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        new = self._encode_new(later)
+        self.later.update(new)
+        ids = self.first[first] + b"".join(map(self.later.__getitem__, later))
+        if len(self.later) > _MOST_PIECES:
+            for word in new:
+                self.later.pop(word)
+        return ids
 
 
 @lru_cache(maxsize=2)
