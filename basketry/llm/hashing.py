@@ -3,20 +3,22 @@
 A word is a run of characters other than space and the control characters
 tab to carriage return; ``A-Z`` count as ``a-z``. All texts of an Arrow batch
 lie in one byte buffer, so the words of the batch are found and hashed
-without a loop over texts. Hashes have 64 bits and are the same in every
-process.
+without a loop over texts, in blocks that end between words. Hashes have 64
+bits and are the same in every process.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_STEP = np.uint64(0xD6E8FEB86659FD93)
-# Bytes hashed in one go; a longer text is hashed whole.
+# Bytes hashed in one go; only a longer word makes a block longer.
 _BLOCK_BYTES = 1 << 20
 
 
@@ -29,13 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
+_VALUES = EXACT_VALUES.copy()
+_VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -61,49 +59,60 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS = _powers(1 << 16)
 
 
-def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start byte and hash of every word of ``data``."""
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, in order, in slices whose ``text`` has about ``most_bytes`` together."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < batch.num_rows:
+        before = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """Hash of the bytes of each span; spans are in order and don't overlap. ``values`` stands for the byte values."""
     global _POWERS
-    space = _IS_SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
-    begin, end = edges[::2], edges[1::2]
-    if len(begin) == 0:
-        return begin, np.empty(0, np.uint64)
-    if len(data) > len(_POWERS[0]):
-        _POWERS = _powers(max(len(data), 2 * len(_POWERS[0])))
-    up, down = _POWERS
-    total = np.empty(len(data) + 1, np.uint64)
-    total[0] = 0
-    np.cumsum(_VALUES[data] * up[: len(data)], out=total[1:])
-    hashes = (total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64)
-    return begin, mix(hashes)
-
-
-def hash_words(texts: pa.Array) -> Words:
-    """Hash the words of every text of a string array; a null text has none."""
+    hashes, i = np.empty(len(begin), np.uint64), 0
+    while i < len(begin):
+        j = max(i + 1, int(np.searchsorted(begin, begin[i] + _BLOCK_BYTES)))
+        first, last, low = begin[i:j] - begin[i], end[i:j] - begin[i], begin[i]
+        own = data[low : low + last[-1]]
+        if len(own) > len(_POWERS[0]):
+            _POWERS = _powers(max(len(own), 2 * len(_POWERS[0])))
+        up, down = _POWERS
+        total = np.empty(len(own) + 1, np.uint64)
+        total[0] = 0
+        np.cumsum(values[own] * up[: len(own)], out=total[1:])
+        hashes[i:j] = mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
+        i = j
+    return hashes
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, joined, and where each begins, followed by the total size; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
+    if len(texts) == 0:
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    starts = np.zeros(len(texts) + 1, np.int64)
-    if len(texts) == 0 or offsets[-1] == offsets[0]:
-        return Words(np.empty(0, np.uint64), starts)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)
-    parts, i, found = [], 0, 0
-    while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + _BLOCK_BYTES, side="right")) - 1)
-        j = min(j, len(texts))
-        # A space between texts keeps the last word of one from running into the next.
-        low, high = offsets[i], offsets[j]
-        cuts = offsets[i : j + 1] - low + np.arange(j - i + 1)
-        block = np.full(high - low + (j - i), 0x20, np.uint8)
-        inside = np.ones(len(block), bool)
-        inside[cuts[1:] - 1] = False
-        block[inside] = data[low:high]
-        begin, hashes = _hash_block(block)
-        starts[i + 1 : j + 1] = found + np.searchsorted(begin, cuts[1:])
-        parts.append(hashes)
-        found += len(hashes)
-        i = j
-    return Words(np.concatenate(parts), starts)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def hash_words(texts: pa.Array, gap: np.ndarray = _IS_SPACE) -> Words:
+    """Hash the words of every text of a string array; a null text has none.
+
+    ``gap`` says of each byte value whether it lies between words.
+    """
+    data, offsets = text_bytes(texts)
+    inside = ~gap[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
+    joined = starts[inside[starts] & inside[starts - 1]]  # the end of one text and the start of the next one
+    if len(joined):
+        edges = np.sort(np.concatenate([edges, joined, joined]))
+    begin, end = edges[::2], edges[1::2]
+    return Words(hash_spans(data, begin, end), np.searchsorted(begin, offsets))
 
 
 def hash_shingles(words: Words, size: int, short_as_one: bool = False) -> Words:
