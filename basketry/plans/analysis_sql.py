@@ -4,7 +4,7 @@ Quartiles use the integer rule ``1 + #{k : 4 (r - 1) > k (n - 1)}`` on SQL
 ranks, the same rule the Spark jobs use.
 """
 
-from basketry.plans.ingest_sql import CLEAN_TRANSACTIONS
+from basketry.plans.ingest_sql import CLEAN_TRANSACTIONS, INVOICE_TS_EXPR, STACKED_LINES
 
 RFM_METRICS = f"""
 WITH clean AS ({CLEAN_TRANSACTIONS}),
@@ -101,3 +101,79 @@ SELECT strftime(first, '%Y-%m') AS cohort_month, CAST(datediff('month', first, m
 FROM active JOIN joined USING (customer_id) JOIN sizes USING (first)
 GROUP BY first, month, cohort_size
 """
+
+NET_SALES = f"""
+WITH lines AS (
+  SELECT *, {INVOICE_TS_EXPR} AS ts FROM ({STACKED_LINES}) s
+  WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL AND quantity IS NOT NULL
+    AND invoice_date IS NOT NULL AND unit_price IS NOT NULL AND customer_id IS NOT NULL AND country IS NOT NULL
+),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY invoice_no, stock_code, quantity, unit_price, customer_id, source) AS copies FROM lines
+),
+once AS (
+  SELECT * FROM counted
+  QUALIFY source = first_value(source) OVER (
+    PARTITION BY invoice_no, stock_code, quantity, unit_price, customer_id ORDER BY copies DESC, source)
+),
+changes AS (
+  SELECT *, quantity < 0 AS cancels, CASE WHEN year(ts) > 1900 THEN ts END AS sold
+  FROM once WHERE unit_price > 0 AND (quantity > 0 OR quantity < 0 AND invoice_no LIKE 'C%')
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, stock_code
+    ORDER BY CASE WHEN sold IS NOT NULL THEN 1 WHEN cancels THEN 2 ELSE 0 END, sold, cancels, unit_price DESC) AS place
+  FROM changes
+),
+summed AS (SELECT *, sum(quantity) OVER (PARTITION BY customer_id, stock_code ORDER BY place) AS balance FROM placed),
+low AS (SELECT *, least(0, min(balance) OVER (PARTITION BY customer_id, stock_code ORDER BY place)) AS lowest FROM summed),
+matched AS (
+  SELECT *, coalesce(lag(lowest) OVER (PARTITION BY customer_id, stock_code ORDER BY place), 0) - lowest AS unmatched FROM low
+),
+sums AS (
+  SELECT customer_id, stock_code,
+         coalesce(sum(quantity * unit_price) FILTER (WHERE NOT cancels), 0) AS gross,
+         coalesce(sum((-quantity - unmatched) * unit_price) FILTER (WHERE cancels), 0) AS cancelled,
+         sum(unmatched) AS unmatched
+  FROM matched GROUP BY 1, 2
+)
+SELECT customer_id, stock_code, CAST(gross AS DECIMAL(38,4)) AS gross_sales, CAST(cancelled AS DECIMAL(38,4)) AS cancelled_sales,
+       CAST(gross - cancelled AS DECIMAL(38,4)) AS net_sales, CAST(unmatched AS BIGINT) AS unmatched_units
+FROM sums
+"""
+
+BOUGHT_TOGETHER = f"""
+WITH baskets AS (SELECT DISTINCT invoice_no, stock_code FROM ({CLEAN_TRANSACTIONS}) c),
+own AS (SELECT stock_code, count(*) AS baskets FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.stock_code, b.stock_code AS companion_code, count(*) AS invoices
+  FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY 1, 2
+)
+SELECT stock_code, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY invoices DESC, companion_code) AS INTEGER) AS rank,
+       companion_code, invoices, invoices / baskets AS confidence
+FROM pairs JOIN own USING (stock_code) QUALIFY rank <= 10
+"""
+
+SEGMENT_MOVEMENT = f"""
+WITH clean AS (SELECT *, strftime(invoice_ts, '%Y-%m') AS month FROM ({CLEAN_TRANSACTIONS}) c WHERE year(invoice_ts) > 1900),
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS number, max(max(invoice_ts)) OVER (ORDER BY month) AS latest FROM clean GROUP BY month),
+m AS (
+  SELECT number, months.month, customer_id, (epoch_us(any_value(latest)) - epoch_us(max(invoice_ts))) // 86400000000 AS recency,
+         count(DISTINCT invoice_no) AS frequency, sum(total_amount) AS monetary
+  FROM months JOIN clean ON clean.month <= months.month GROUP BY ALL
+),
+r AS (
+  SELECT *, 4 * (rank() OVER (PARTITION BY number ORDER BY recency) - 1) AS rr, count(*) OVER (PARTITION BY number) - 1 AS n,
+         4 * (row_number() OVER (PARTITION BY number ORDER BY frequency, customer_id) - 1) AS fr,
+         4 * (rank() OVER (PARTITION BY number ORDER BY monetary) - 1) AS mr
+  FROM m
+),
+s AS (
+  SELECT number, month, customer_id,
+         concat(4 - (rr > n)::INT - (rr > 2 * n)::INT - (rr > 3 * n)::INT, 1 + (fr > n)::INT + (fr > 2 * n)::INT + (fr > 3 * n)::INT,
+                1 + (mr > n)::INT + (mr > 2 * n)::INT + (mr > 3 * n)::INT) AS segment
+  FROM r
+)
+SELECT s.month, b.segment AS from_segment, s.segment AS to_segment, count(*) AS customers
+FROM s LEFT JOIN s b ON b.customer_id = s.customer_id AND b.number = s.number - 1 GROUP BY ALL
+"""

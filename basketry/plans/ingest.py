@@ -9,7 +9,9 @@ fresh run folder of the session's checkpoint root and return it read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,10 @@ from basketry.operators.cleaning import (
     invoice_timestamps,
     rejected_lines,
 )
-from basketry.plans.workspace import run_folder, use_utc
+from basketry.plans.workspace import checkpoint_root, run_folder, use_utc
 from basketry.schema import EXPORT_TABLES
 from basketry.sources.exports import source_counts, stacked_exports
+from basketry.sources.inference import inferred_types, scan_as_inferred
 
 log = logging.getLogger(__name__)
 
@@ -103,3 +106,20 @@ def ingest_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_folder(spark, 'ingest')}/transactions"
     run_ingest(spark, data_dir, target)
     return spark.read.parquet(target)
+
+
+def load_undeclared_exports(spark: SparkSession, exports: Mapping[str, str], out_dir: str | None = None) -> DataFrame:
+    """Infer the column types of CSV exports, store each export as a table of these types, and return the types.
+
+    ``exports`` names the folder of each export's CSV files. One row per export and column: ``source, position,
+    column_name, inferred_type``. The tables are written below ``out_dir`` under the exports' names.
+    """
+    use_utc(spark)
+    checkpoint_root(spark)
+    target = out_dir or run_folder(spark, "undeclared_exports")
+    found = []
+    for source, path in exports.items():
+        types = inferred_types(spark, path).checkpoint()  # one row a column
+        scan_as_inferred(spark, path, types).write.parquet(f"{target}/{source}")
+        found.append(types.select(F.lit(source).alias("source"), "position", "column_name", "inferred_type"))
+    return reduce(DataFrame.unionAll, found)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import clean_lines
-from basketry.plans.workspace import checkpoint_root, folders, lasting_root, read_latest_snapshot, run_folder, write_snapshot
+from basketry.plans.workspace import checkpoint_root, folders, lasting_root, read_snapshot, run_folder, write_snapshot
 from basketry.schema import EXPORT_TABLES
 
 log = logging.getLogger(__name__)
 
+# One in so many training pairs is held back to compare settings.
+VALIDATION_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class RatingsData:
@@ -154,6 +159,38 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("train_pairs", "test_pairs", scored["n"].alias("predicted_pairs"), scored["rmse"].alias("rmse"))
 
 
+def tuned(data: RatingsData, ranks: Sequence[int] = (10, 20), reg_params: Sequence[float] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """Compare model settings on held-back training ratings, and measure the best on the test pairs.
+
+    A fifth of the training pairs, by their hash, is for validation, the rest for fitting. Returns one row per rank
+    and regularisation: ``rank, reg_param, validation_pairs, validation_rmse, chosen, test_rmse``. The lowest error
+    wins; among equals, or without validation pairs, the lower rank and then the stronger regularisation. The chosen
+    settings are then fitted on all training pairs. That model is saved, and only it sees the test pairs.
+    """
+    held_back = F.floor(ix.split_hash() / 100) % VALIDATION_FOLDS == 0
+    validation, fitting = data.train.where(held_back).checkpoint(), data.train.where(~held_back).checkpoint()
+    rows = []
+    for rank, reg_param in itertools.product(ranks, reg_params):
+        params = rec.AlsParams(rank=rank, reg_param=reg_param)
+        n, error = 0, None
+        if not fitting.isEmpty():
+            err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+            n, error = rec.predict(rec.fit_als(fitting, params), validation).agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
+        rows.append((params, n, error))
+    best = min(rows, key=lambda row: (row[2] is None, row[2] or 0.0, row[0].rank, -row[0].reg_param))[0]
+    test_error = None
+    if not data.train.isEmpty():
+        test_error = rec.rmse(rec.predict(trained_model(data, best), data.test)).first()["rmse"]
+    report = [(p.rank, p.reg_param, n, error, p == best, test_error if p == best else None) for p, n, error in rows]
+    schema = "rank int, reg_param double, validation_pairs bigint, validation_rmse double, chosen boolean, test_rmse double"
+    return data.matrix.sparkSession.createDataFrame(report, schema)
+
+
+def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of six model settings on held-back training ratings, and that of the best on the test pairs."""
+    return tuned(ratings_data(spark, data_dir))
+
+
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rating of every test pair whose customer and product occur in training."""
     data = ratings_data(spark, data_dir)
@@ -187,8 +224,7 @@ def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | N
     target = table or f"{lasting_root(spark).rstrip('/')}/basketry/recommendations"
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
-    write_snapshot(recs, target)
-    stored = read_latest_snapshot(spark, target)
+    stored = read_snapshot(spark, target, write_snapshot(recs, target))
     reach = ix.coverage(data.matrix).first()
     log.info(
         "recommendations stored at %s: %s customers indexed, %s served",

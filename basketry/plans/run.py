@@ -26,9 +26,9 @@ from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import run_ingest
 from basketry.plans.recommend import ratings_from_clean, top_recommendations
-from basketry.plans.workspace import checkpoint_root, read_latest_snapshot, run_folder, use_utc, write_snapshot
+from basketry.plans.workspace import checkpoint_root, read_snapshot, run_folder, use_utc, write_snapshot
 from basketry.streaming.messages import encode_messages
-from basketry.streaming.store import DEFAULT_MAX_PER_BATCH, StoreTarget, read_store, run_store_stream
+from basketry.streaming.store import StoreTarget, read_store, run_store_stream
 from basketry.streaming.topic import Topic, publish
 
 log = logging.getLogger(__name__)
@@ -53,20 +53,19 @@ def run_batch(
     work_dir: str | None = None,
     topic: Topic | None = None,
     params: rec.AlsParams = rec.AlsParams(),
-    max_per_batch: int = DEFAULT_MAX_PER_BATCH,
+    max_per_batch: int | None = None,
     recommendations_table: str | None = None,
 ) -> RunSummary:
     """Run every step over the exports in ``data_dir``; tables go under ``work_dir``.
 
-    The topic is consumed at most ``max_per_batch`` messages per micro-batch,
-    so the stream step never reads the whole topic in one batch. Passing the
+    ``max_per_batch`` can limit the messages of a micro-batch. Passing the
     same ``recommendations_table`` to every run makes each run's
     recommendations a new snapshot that replaces the previous run's.
     """
     use_utc(spark)
     checkpoint_root(spark)
     base = work_dir or run_folder(spark, "batch_run")
-    topic = topic or Topic(location=f"{base}/topic", segment_messages=min(10_000, max_per_batch))
+    topic = topic or Topic(location=f"{base}/topic", segment_messages=min(10_000, max_per_batch or 10_000))
 
     report = run_ingest(spark, data_dir, f"{base}/transactions")
     clean = spark.read.parquet(report.clean_path)
@@ -85,8 +84,7 @@ def run_batch(
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
     recommendations = recommendations_table or f"{base}/recommendations"
-    write_snapshot(recs, recommendations)
-    stored_recs = read_latest_snapshot(spark, recommendations).count()
+    stored_recs = read_snapshot(spark, recommendations, write_snapshot(recs, recommendations)).count()
 
     sent = Observation("published")
     publish(encode_messages(clean).observe(sent, F.count(F.lit(1)).alias("messages")), topic)

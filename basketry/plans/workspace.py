@@ -95,6 +95,11 @@ def write_snapshot(df: DataFrame, table: str) -> str:
     return snapshot
 
 
+def read_snapshot(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    """One snapshot of a table, by the id that :func:`write_snapshot` returned; other runs don't change it."""
+    return spark.read.parquet(f"{table.rstrip('/')}/snapshot={snapshot}")
+
+
 def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The most recent snapshot of a table written with :func:`write_snapshot`.
 

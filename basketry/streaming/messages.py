@@ -9,6 +9,9 @@ serve batch tables and streams.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +39,9 @@ PAYLOAD_SCHEMA = T.StructType(
 
 DATA_COLUMNS = STORE_COLUMNS[3:-1]
 
-# Fields of a payload's schema whose JSON value is neither null nor of the field's kind. Customer numbers may be
-# written as numbers or as text.
-_WRONG_KIND = (
-    r"\b(?:InvoiceNo|StockCode|Description|InvoiceDate|Country): (?!STRING|VOID)"
-    r"|\b(?:Quantity|UnitPrice|TotalAmount): (?!BIGINT|DECIMAL|DOUBLE|VOID)"
-)
+# Fields that must be text, and those that must be numbers. Customer numbers may be written either way.
+_TEXT_FIELDS = ("InvoiceNo", "StockCode", "Description", "InvoiceDate", "Country")
+_NUMBER_FIELDS = ("Quantity", "UnitPrice", "TotalAmount")
 _NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
 
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -88,25 +88,36 @@ def with_decoded_payload(messages: DataFrame, value_col: str = "value", schema:
     is empty, not JSON, not a single object, or has a field of the wrong
     kind is corrupt: every data field is null and the text is kept.
 
-    The payload is parsed once in its own projection; the field extraction
-    above it refers to the parsed struct, and Catalyst does not inline the
-    parse into each reference because it is not a cheap expression.
+    The payload is parsed in a projection of its own, once for its values and
+    once for their kinds; the expressions above refer to the results, and
+    Catalyst does not inline a parse into each reference because it is not a
+    cheap expression. Only the payload's own fields are checked: fields with
+    other names may hold anything, objects with the same names included.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
     text = F.col(value_col).cast("string")
     # In brackets, anything that follows the first object makes the text a longer array or no JSON at all.
-    kinds = F.schema_of_variant(F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
     parsed = (
         messages.withColumn("_text", text)
         .withColumn("_parsed", F.from_json(F.col("_text"), schema, options))
-        .withColumn("_kinds", F.coalesce(kinds, F.lit("")))
+        .withColumn("_json", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
+    )
+    t, p = F.col("_text"), F.col("_parsed")
+
+    def kind(path: str) -> Column:
+        """JSON kind of one value of the payload, ``VOID`` if it is missing or null. Values within others don't matter."""
+        return F.coalesce(F.schema_of_variant(F.try_variant_get("_json", f"$[0]{path}", "variant")), F.lit("VOID"))
+
+    one_object = kind("").startswith("OBJECT<") & t.rlike(r"\}\s*$") & F.try_variant_get("_json", "$[1]", "variant").isNull()
+    wrong_kind = reduce(
+        or_,
+        [~kind(f".{name}").rlike("^(STRING|VOID)") for name in _TEXT_FIELDS]
+        + [~kind(f".{name}").rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)") for name in _NUMBER_FIELDS],
     )
-    t, p, k = F.col("_text"), F.col("_parsed"), F.col("_kinds")
-    one_object = k.startswith("ARRAY<OBJECT<") & t.rlike(r"\}\s*$") & (F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$[1]", "variant").isNull())
     odd_id = p["CustomerID"].isNotNull() & ~p["CustomerID"].cast("string").rlike(_NUMBER) if "CustomerID" in schema.fieldNames() else F.lit(False)
     flagged = parsed.withColumn(
         "_corrupt",
-        t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~one_object | k.rlike(_WRONG_KIND) | F.coalesce(odd_id, F.lit(False))),
+        t.isNotNull() & (p.isNull() | p["_corrupt_record"].isNotNull() | ~one_object | wrong_kind | F.coalesce(odd_id, F.lit(False))),
     )
     ok = ~F.col("_corrupt")
 

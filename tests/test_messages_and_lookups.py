@@ -24,7 +24,7 @@ def _messages(spark, payloads):
     return spark.createDataFrame(rows, schema)
 
 
-GOOD = '{"InvoiceNo":"1","StockCode":"A","Description":"CAFÉ","Quantity":3,"InvoiceDate":"2011-06-01T17:00:00.000Z","UnitPrice":1.00005,"CustomerID":%s,"Country":"UK","TotalAmount":3.00015}'
+GOOD = '{"InvoiceNo":"700123","StockCode":"K42","Description":"CAFÉ","Quantity":3,"InvoiceDate":"2011-06-01T17:00:00.000Z","UnitPrice":1.00005,"CustomerID":%s,"Country":"Norway","TotalAmount":3.00015}'
 
 
 def test_decode_ids_prices_and_corrupt(spark):
@@ -74,7 +74,14 @@ def test_strict_payloads(spark):
         '{"CustomerID":[1]}',
         '{"UnitPrice":"2.50"}',
     ]
-    good = [' {"Description":null,"CustomerID":null} ', '{"CustomerID":"17850.0","UnitPrice":2}', '{"Description":"a } b"}']
+    good = [
+        ' {"Description":null,"CustomerID":null} ',
+        '{"CustomerID":"17850.0","UnitPrice":2}',
+        '{"Description":"a } b"}',
+        '{"Meta":{"Quantity":"two","InvoiceNo":7},"Quantity":2}',
+        '{"Meta":[{"UnitPrice":"free"}],"Note":"Quantity: STRING"}',
+        '{"quantity":"two","Invoice No":5}',
+    ]
     rows = {r.offset: r.corrupt_record for r in decode_messages(_messages(spark, corrupt + good)).collect()}
     assert [rows[i] for i in range(len(rows))] == corrupt + [None] * len(good)
 
@@ -104,7 +111,7 @@ def test_decode_with_schema_from_a_sample(spark):
     schema = payload_schema_from_sample(spark, sample)
     assert "_corrupt_record" in schema.fieldNames()
     out = with_decoded_payload(_messages(spark, [GOOD % "17850", "oops"]), schema=schema).orderBy("offset").collect()
-    assert (out[0].invoice_no, out[0].quantity, out[0].customer_id, out[0].country) == ("1", 3, 17850, None)
+    assert (out[0].invoice_no, out[0].quantity, out[0].customer_id, out[0].country) == ("700123", 3, 17850, None)
     assert out[1].corrupt_record == "oops"
 
 

@@ -72,6 +72,29 @@ def test_random_split_is_an_option(spark):
     assert 0.7 < counts["train"] / 1200 < 0.9
 
 
+def _sales(spark):
+    """Sales that give the planted ratings: a rating is a number of distinct quantities."""
+    return _planted(spark).select("customer_id", "stock_code", F.explode(F.sequence(F.lit(1), F.col("rating"))).alias("quantity"))
+
+
+def test_tuning_chooses_by_validation_pairs_only(spark):
+    from basketry.plans.recommend import ratings_from_clean, tuned
+
+    data = ratings_from_clean(_sales(spark))
+    rows = tuned(data, ranks=(2, 4), reg_params=(0.01, 2.0)).collect()
+    assert [(r.rank, r.reg_param) for r in rows] == [(2, 0.01), (2, 2.0), (4, 0.01), (4, 2.0)]
+    (best,) = [r for r in rows if r.chosen]
+    assert best.validation_rmse == min(r.validation_rmse for r in rows) and best.reg_param == 0.01
+    assert [r.test_rmse is None for r in rows] == [not r.chosen for r in rows]
+    assert best.test_rmse < 0.5 < recommender.mean_predictor_error(data.matrix).first().rmse_all
+    assert 0 < rows[0].validation_pairs < data.train.count() / 3
+
+    # Other test ratings lead to the same choice, and only change its reported error.
+    matrix = data.matrix.withColumn("rating", F.when(F.col("split") == "test", F.lit(1)).otherwise(F.col("rating")))
+    again = tuned(type(data)(data.triples, data.customers, data.products, matrix), ranks=(2, 4), reg_params=(0.01, 2.0)).collect()
+    assert [tuple(r)[:5] for r in again] == [tuple(r)[:5] for r in rows]
+
+
 def test_changed_ratings_lead_to_a_new_model(spark):
     """The second fit is reused; one more sale is enough for another."""
     from basketry.plans.recommend import ratings_from_clean, trained_model
