@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketry.operators import interactions as ix
 from basketry.operators import recommender as rec
 from basketry.plans.ingest import clean_lines
-from basketry.plans.workspace import checkpoint_root, folders, lasting_root, read_snapshot, run_folder, write_snapshot
+from basketry.plans.workspace import checkpoint_root, finished_writes, lasting_root, read_snapshot, run_folder, write_snapshot
 from basketry.schema import EXPORT_TABLES
 
 log = logging.getLogger(__name__)
@@ -125,27 +125,46 @@ def _model_key(data: RatingsData, params: rec.AlsParams) -> str:
     return hashlib.sha1(repr((tuple(pairs), params)).encode()).hexdigest()[:16]
 
 
-def trained_model(data: RatingsData, params: rec.AlsParams = rec.AlsParams(), refit: bool = False) -> ALSModel:
-    """The ALS model of these ratings: loaded if any session has saved it, else fitted and saved.
+@dataclass(frozen=True)
+class SavedModel:
+    """A fitted model on storage, with the customer and product dictionaries it belongs to."""
+
+    path: str
+
+    def load(self) -> ALSModel:
+        return ALSModel.load(f"{self.path}/model")
+
+    def customers(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/customers")
+
+    def products(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/products")
+
+
+def saved_model(data: RatingsData, params: rec.AlsParams = rec.AlsParams(), refit: bool = False) -> SavedModel:
+    """The ALS model of these ratings: found if any session has saved it, else fitted and saved.
 
     Models lie under the configured checkpoint folder, named by the ratings
-    they were fitted on, with the customer and product dictionaries beside
-    them. ``refit`` fits anew and saves under a new name.
+    they were fitted on. ``refit`` fits anew and saves beside the others.
     """
     spark = data.matrix.sparkSession
     models = f"{lasting_root(spark).rstrip('/')}/basketry/models/als-{_model_key(data, params)}"
-    saved = [] if refit else sorted(name for name in folders(spark, models) if name.startswith("done="))
+    saved = [] if refit else finished_writes(spark, f"{models}/*/done")
     if saved:
-        return ALSModel.load(f"{models}/{saved[-1].removeprefix('done=')}")
-    model = rec.fit_als(data.train, params)
-    name = uuid.uuid4().hex  # jobs that fit the same ratings at once save side by side
-    model.save(f"{models}/{name}")
-    data.customers.select("customer_id", "user_idx").write.parquet(f"{models}/customers-{name}")
-    data.products.select("stock_code", "item_idx").write.parquet(f"{models}/products-{name}")
-    spark.range(1).write.parquet(f"{models}/done={name}")  # last, so a half-written model is never loaded
+        return SavedModel(saved[-1].removesuffix("/done"))
+    model = SavedModel(f"{models}/{uuid.uuid4().hex}")  # jobs that fit the same ratings at once save side by side
+    rec.fit_als(data.train, params).save(f"{model.path}/model")
+    data.customers.select("customer_id", "user_idx").write.parquet(f"{model.path}/customers")
+    data.products.select("stock_code", "item_idx").write.parquet(f"{model.path}/products")
+    spark.range(1).write.parquet(f"{model.path}/done")  # last, so a half-written model is never loaded
     return model
 
 
+def trained_model(data: RatingsData, params: rec.AlsParams = rec.AlsParams(), refit: bool = False) -> ALSModel:
+    """The model that :func:`saved_model` finds or fits."""
+    return saved_model(data, params, refit).load()
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or reuse) the model and report train, test and predicted pairs and hold-out RMSE."""
     data = ratings_data(spark, data_dir)
@@ -213,6 +232,11 @@ def top_recommendations(data: RatingsData, model: ALSModel, n: int = 10) -> Data
     return rec.decode_recommendations(rec.flatten_recommendations(nested), data.customers, data.products)
 
 
+def recommendations_table(spark: SparkSession) -> str:
+    """Where recommendations are stored unless a job is given another place."""
+    return f"{lasting_root(spark).rstrip('/')}/basketry/recommendations"
+
+
 def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Recommend ten products to every rated customer and store them as a new snapshot of ``table``.
 
@@ -221,7 +245,7 @@ def store_top_recommendations(spark: SparkSession, data_dir: str, table: str | N
     """
     data = ratings_data(spark, data_dir)
     model = trained_model(data)
-    target = table or f"{lasting_root(spark).rstrip('/')}/basketry/recommendations"
+    target = table or recommendations_table(spark)
     generated_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     recs = top_recommendations(data, model).withColumn("generated_at", F.lit(generated_at).cast("timestamp"))
     stored = read_snapshot(spark, target, write_snapshot(recs, target))

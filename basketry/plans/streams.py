@@ -174,3 +174,11 @@ def live_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest purchase, distinct invoices, spend and recency per customer, maintained by a stream."""
     return agg.customer_rfm_view(_report(spark, data_dir, "customer_invoices"))
+
+
+def live_revenue_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue maintained by a stream that counts each message once, however often the producer sent it."""
+    base = run_folder(spark, "live_revenue")
+    topic = replay_topic(spark, data_dir, f"{base}/topic")
+    agg.start_revenue_stream(spark, topic, f"{base}/revenue", f"{base}/checkpoint").awaitTermination()
+    return agg.read_revenue(spark, f"{base}/revenue")

@@ -84,6 +84,16 @@ SELECT strftime(invoice_ts, '%Y-%m') AS month, CAST(sum(amount) AS DECIMAL(38,4)
 FROM ({STREAM_LINES}) s WHERE invoice_ts IS NOT NULL GROUP BY 1
 """
 
+REVENUE_WITHOUT_RETRIES = f"""
+WITH sent AS (SELECT DISTINCT topic, key, value FROM retail_messages),
+lines AS (
+  WITH retail_messages AS (SELECT topic, 0 AS "partition", 0 AS "offset", NULL::TIMESTAMP AS "timestamp", value FROM sent)
+  {STREAM_LINES}
+)
+SELECT strftime(invoice_ts, '%Y-%m') AS month, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38,4)) AS total_sales
+FROM lines WHERE invoice_ts IS NOT NULL GROUP BY 1
+"""
+
 STREAMING_TOP_PRODUCTS = f"""
 SELECT stock_code, count(*) AS lines FROM ({STREAM_LINES}) s GROUP BY 1 ORDER BY lines DESC, stock_code LIMIT 10
 """

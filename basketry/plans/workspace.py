@@ -62,6 +62,13 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [p.getName() for p in below if files.exists(done(p, "_SUCCESS"))]
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a glob ``pattern`` and hold a table that Spark finished writing, in order of their names."""
+    success = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = success.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(success)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def use_utc(spark: SparkSession) -> None:
     """Jobs read and report every time in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -3,17 +3,18 @@
 Each report is a Structured Streaming aggregation in **update** mode: Spark's
 state store holds the running totals per key (partitioned across tasks and
 checkpointed), and every micro-batch emits only the keys it changed. Those
-changed rows are written with ``foreachBatch`` into an *update log*, one
-committed attempt per batch, so a replayed batch is read once. The current report is the latest row per key of the
-log, found with a partial aggregation (``max_by`` over the batch id); see
-:mod:`basketry.streaming.store` for how batches are committed. ``compact_report``
-folds the log into a snapshot so reads stay cheap on long-running streams.
+changed rows are stored with ``foreachBatch`` batch by batch (see
+:mod:`basketry.streaming.store`). The current report is the latest row per
+key, found with a partial aggregation (``max_by`` over the batch id).
 
 There is no watermark: a message that arrives weeks late still updates its
 own month or customer, as the reports require. The state therefore grows
 with the number of keys (months, products, customer invoices); on large
 deployments use the RocksDB state store provider.
 
+Revenue without retries is different: it remembers a digest of every message
+it has counted, however long ago, and stores what each micro-batch adds.
+
 Distinct counts are not supported inside streaming aggregations, so the
 customer report keeps state per (customer, invoice): the number of distinct
 invoices is the number of such keys, counted when the report is read.
@@ -30,9 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.dates import utc_month, whole_days_between
 from basketry.streaming.messages import stream_lines
-from basketry.plans.workspace import read_latest_snapshot, write_snapshot
-from basketry.schema import MESSAGE_SCHEMA
-from basketry.streaming.store import decode_stream, read_batches, write_batch_partition
+from basketry.schema import AMOUNT, MESSAGE_SCHEMA
+from basketry.streaming.store import decode_stream, read_batches, write_batch
 from basketry.streaming.topic import Topic, subscribe
 
 
@@ -78,7 +78,7 @@ def start_report_stream(
     updates = aggregate(stream_lines(decode_stream(subscribe(spark, topic, max_per_batch))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, batch_id, log_path)
+        write_batch(batch, batch_id, log_path)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
@@ -99,50 +99,48 @@ def report_schema(spark: SparkSession, report: str) -> T.StructType:
     return aggregate(stream_lines(decode_stream(empty))).schema
 
 
-COMPACTED = "_compacted"
+def read_report(spark: SparkSession, report: str, log_path: str) -> DataFrame:
+    """Current rows of ``report``: the latest stored row of each key."""
+    _, keys = REPORTS[report]
+    return latest_rows(read_batches(spark, log_path, report_schema(spark, report)), keys)
 
 
-def _compacted_base(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """The latest compaction of an update log, or None when it was never compacted."""
-    try:
-        return read_latest_snapshot(spark, f"{log_path.rstrip('/')}/{COMPACTED}")
-    except Exception:
-        return None
+REVENUE_SCHEMA = T.StructType(
+    [T.StructField("month", T.StringType()), T.StructField("lines", T.LongType()), T.StructField("total_sales", AMOUNT)]
+)
 
 
-def _current_rows(spark: SparkSession, report: str, log_path: str) -> tuple[DataFrame, DataFrame]:
-    """Latest rows of the report, and the committed log they were computed from (with ``batch_id``)."""
-    _, keys = REPORTS[report]
-    log = read_batches(spark, log_path, report_schema(spark, report))
-    base = _compacted_base(spark, log_path)
-    if base is not None:
-        through = base.select("through_batch").first()
-        if through is not None:
-            # Only batches after the compaction are read; the rest is pruned by batch_id.
-            log = log.where(F.col("batch_id") > through[0]).unionByName(
-                base.withColumnRenamed("through_batch", "batch_id").select(*log.columns)
-            )
-    return latest_rows(log, keys), log
+def revenue_by_month(lines: DataFrame) -> DataFrame:
+    """``lines`` and exact ``total_sales`` per UTC month of dated stream lines."""
+    dated = lines.where(F.col("invoice_ts").isNotNull()).groupBy(utc_month("invoice_ts").alias("month"))
+    return dated.agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(AMOUNT).alias("total_sales"))
 
 
-def read_report(spark: SparkSession, report: str, log_path: str) -> DataFrame:
-    """Current rows of ``report``: its last compaction plus the committed batches after it."""
-    return _current_rows(spark, report, log_path)[0]
+def sent_once(messages: DataFrame) -> DataFrame:
+    """One message of those with equal topic, key and value, which are one message sent again; null keys are equal.
 
+    In a stream, the state store keeps a digest of 32 bytes and the key for each message, without a time limit:
+    a copy can come at any time.
+    """
+    return messages.withColumn("_digest", F.sha2("value", 256)).dropDuplicates(["topic", "key", "_digest"]).drop("_digest")
 
-def compact_report(spark: SparkSession, report: str, log_path: str) -> int | None:
-    """Fold every committed batch of the update log into a new compacted snapshot.
 
-    Later reads start from the snapshot and read only newer batches, so the
-    cost of a read stops growing with the life of the stream. Nothing is
-    deleted. Returns the last batch folded in (None for an empty log).
-    """
-    rows, log = _current_rows(spark, report, log_path)
-    through = log.agg(F.max("batch_id")).first()[0]
-    if through is None:
-        return None
-    write_snapshot(rows.withColumn("through_batch", F.lit(through).cast("bigint")), f"{log_path.rstrip('/')}/{COMPACTED}")
-    return int(through)
+def start_revenue_stream(
+    spark: SparkSession, topic: Topic, store: str, checkpoint: str, max_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start storing, for each micro-batch, the monthly revenue of messages that came for the first time."""
+    lines = stream_lines(decode_stream(sent_once(subscribe(spark, topic, max_per_batch))))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(revenue_by_month(batch), batch_id, store)
+
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_revenue(spark: SparkSession, store: str) -> DataFrame:
+    """Monthly ``lines`` and ``total_sales`` over all micro-batches so far."""
+    added = read_batches(spark, store, REVENUE_SCHEMA).groupBy("month")
+    return added.agg(F.sum("lines").alias("lines"), F.sum("total_sales").cast(AMOUNT).alias("total_sales"))
 
 
 def top_products_view(products: DataFrame, k: int = 10) -> DataFrame:
