@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from basketry.plans.workspace import checkpoint_root, table_path
 
 NARRATOR = "system"
-UNNAMED = "unknown"
 
 
 def perspectives(turns: DataFrame) -> DataFrame:
@@ -26,25 +25,27 @@ def perspectives(turns: DataFrame) -> DataFrame:
     * ``trained_from``: characters of ``rendered`` before the trained ones. The rest, with the end mark, is trained
       on. For other speakers than the assistant it is the length of ``rendered``.
 
-    Turns of ``system`` set the scene: they are in every dialogue, and are no participant. A null role is a speaker
-    named ``unknown`` whose side isn't taken. A null text is empty. Repeated turns are each rendered; a conversation
+    Turns of ``system`` set the scene: they are in every dialogue, and are no participant. A null role is a
+    speaker without a name, whose side isn't taken. Names stand in quotes as in JSON, so different ones stay different. A null text is empty. Repeated turns are each rendered; a conversation
     without a participant gives no rows. Marks inside a text are broken up so that no text can end its own turn.
     """
     checkpoint_root(turns.sparkSession)
-    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+    said = turns.select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
     # Stored first, so that Spark can split a conversation that holds many of the turns.
-    sides = said.where(~F.col("speaker").isin(NARRATOR, UNNAMED)).select(F.col("conv_id").alias("side_of"), F.col("speaker").alias("assistant"))
+    sides = said.where(F.col("speaker") != NARRATOR).select(F.col("conv_id").alias("side_of"), F.col("speaker").alias("assistant"))
     sides = sides.distinct().checkpoint()
     seen = said.join(sides, F.col("conv_id").eqNullSafe(F.col("side_of")))
-    own = F.col("speaker") == F.col("assistant")
-    safe = lambda c: F.replace(F.col(c), F.lit("<|"), F.lit("< |"))
-    name = F.regexp_replace(safe("speaker"), r"\s+", "_")
+    own = F.col("speaker").eqNullSafe(F.col("assistant"))
+    name = F.col("speaker")
+    for mark, code in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("|", "\\u007c")):
+        name = F.replace(name, F.lit(mark), F.lit(code))
     head = (
         F.when(own, F.lit("<|assistant|>\n"))
         .when(F.col("speaker") == NARRATOR, F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), name, F.lit("|>\n")))
+        .when(F.col("speaker").isNull(), F.lit("<|user|>\n"))
+        .otherwise(F.concat(F.lit('<|user name="'), name, F.lit('"|>\n')))
     )
-    parts = seen.select("conv_id", "assistant", "turn", "speaker", own.alias("own"), head.alias("head"), F.concat(safe("text"), F.lit("<|end|>\n")).alias("body"))
+    parts = seen.select("conv_id", "assistant", "turn", "speaker", own.alias("own"), head.alias("head"), F.concat(F.replace("text", F.lit("<|"), F.lit("< |")), F.lit("<|end|>\n")).alias("body"))
     rendered = F.concat("head", "body")
     return parts.select(
         "conv_id", "assistant", "turn", "speaker", rendered.alias("rendered"),
