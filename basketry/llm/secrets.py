@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,9 +100,11 @@ def find_spans(text: str | None, ratios: np.ndarray) -> list[tuple[int, int, int
     if max(map(len, text.split()), default=0) >= LEAST_RUN:  # each other form is one long run without white space
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        known = list(spans)
+        starts = sorted(start for start, _, _ in spans)
+        ends = sorted(end for _, _, end in spans)
         for m in _RUN.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, end in known):
+            # A span that starts before the run's end overlaps it, unless it has ended by the run's start.
+            if bisect_left(starts, m.end()) == bisect_right(ends, m.start()):
                 if ratios[_steps(m[0])].sum() >= LEAST_LOG_RATIO:
                     spans.append((m.start(), 3, m.end()))
     return sorted(spans)
@@ -132,4 +135,5 @@ def secrets_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("secrets", lambda s: s["kind"] != "random")
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *(number(k) for k in KINDS), F.sha2(line(known), 256).alias("base_sha256"), line(F.col("secrets")).alias("spans"))
+    digest = F.sha2(line(known), 256).alias("base_sha256")
+    return found.select("doc_id", *(number(k) for k in KINDS[:3]), digest, line(F.col("secrets")).alias("spans"), number("random"))
