@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bitmaps import key_bitmap, may_contain
-from basketry.llm.hashing import hash_shingles, hash_words
+from basketry.llm.hashing import hash_shingles, hash_words, text_slices
 from basketry.plans.workspace import checkpoint_root, table_path
 
 SEED_WORDS = 3
@@ -47,7 +47,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_counts(bitmap: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             grams = hash_shingles(hash_words(batch.column("text")), SEED_WORDS).hashes
             found, n = np.unique(grams[may_contain(bitmap, grams)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
@@ -59,7 +59,7 @@ def _passages(bitmap: np.ndarray, reach: int):
     """Passages around seeds: seeds at most ``reach`` words apart share one, which extends ``reach`` words beyond them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             words = hash_words(batch.column("text"))
             grams = hash_shingles(words, SEED_WORDS)
             hits = np.flatnonzero(may_contain(bitmap, grams.hashes))

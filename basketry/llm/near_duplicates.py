@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bitmaps import key_bitmap, may_contain
 from basketry.llm.graph import components, in_blocks, spanning_links, whole_blocks
-from basketry.llm.hashing import Words, hash_shingles, hash_words, mix
+from basketry.llm.hashing import Words, hash_shingles, hash_words, mix, text_slices
 from basketry.plans.workspace import checkpoint_root, table_path
 
 # Two documents of similarity 0.8 share no band with probability (1 - 0.8**4)**32, below 1e-7.
@@ -78,7 +78,7 @@ def _signatures(shingle_words: int):
     schema = "doc_id long, n_shingles long, set_key string, bands array<long>, sketch binary"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             sets = distinct_sets(hash_shingles(hash_words(batch.column("text")), shingle_words, short_as_one=True))
             sizes = np.diff(sets.starts)
             filled = np.flatnonzero(sizes)
@@ -168,7 +168,7 @@ def _similar_sets(percent: int):
 
 def _sets_of(ids: np.ndarray, shingle_words: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(may_contain(ids, doc_ids.astype(np.int64))))
             sets = distinct_sets(hash_shingles(hash_words(batch.column("text")), shingle_words, short_as_one=True))
