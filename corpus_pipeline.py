@@ -17,10 +17,18 @@ from basketry.llm.token_files import token_index, write_token_files
 from basketry.plans.workspace import run_folder, table_path
 
 LEAST_LANGUAGE_SCORE = 0.5
+# Rows that go to a Python worker at a time; Spark's default of 10,000 long texts takes much memory on both sides.
+ROWS_PER_BATCH = "1000"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language is less certain than not."""
+    bound_batches(spark)
     found = predicted_language(train_language_model(docs), "text")
     rows = docs.select(F.struct("*").alias("doc"), found.alias("found"))
     return rows.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
@@ -28,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    bound_batches(spark)
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
