@@ -124,7 +124,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     """Pairs of a document and a benchmark item that it contains: ``doc_id``, ``item_id`` and ``score``.
 
     ``score`` is the alignment score per item word, 1 for a literal copy; pairs below ``least_score`` are left out. At
-    the default, every copy with at most a fifth of its words changed is found. ``docs`` has ``doc_id`` and ``text``,
+    the default, every copy of an item of six or more words with at most a fifth of them changed is found; a copy of a
+    five-word item needs three unchanged words in a row. ``docs`` has ``doc_id`` and ``text``,
     ``benchmark`` has ``item_id`` and ``text``; other columns are not read.
 
     Items of fewer than five words, or with null text, are not searched for: ordinary texts contain them. Rows
