@@ -59,9 +59,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS = _powers(1 << 16)
 
 
-def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch, in order, in slices whose ``text`` has about ``most_bytes`` together."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 21, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, in order, in slices whose ``column`` has about ``most_bytes`` together."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     begin = 0
     while begin < batch.num_rows:
         before = sizes[begin - 1] if begin else 0

@@ -18,24 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.numbers import WHITE_SPACE
 from basketry.llm.hashing import EXACT_VALUES, hash_spans, text_bytes, text_slices
-from basketry.llm.subwords import default_tokenizer, subword_encoder
+from basketry.llm.subwords import default_tokenizer, part_starts, subword_encoder
 from basketry.plans.workspace import table_path
 
 FREQUENT_BITS, WORKER_BITS = 16, 20
 # Texts from which the frequent parts are learned.
 SAMPLE_TEXTS, SAMPLERS = 4_000, 8
 
-_ASCII = np.arange(256) < 128
-_LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_MARK = _ASCII & ~_LETTER & (np.arange(256) > 0x20)
-_BEFORE_LETTER = _MARK & (np.arange(256) != ord("'"))  # "'s" is a piece
-# White space beyond ASCII, by its last two bytes in UTF-8.
-_ENDS_SPACE = np.zeros(1 << 16, bool)
-_ENDS_SPACE[[int.from_bytes(c.encode()[-2:]) for c in WHITE_SPACE if ord(c) >= 0x80]] = True
-
 
 class LengthTable:
     """Token counts by the hash of a part; one of the parts with the same place stays."""
@@ -60,20 +50,6 @@ def _worker_table(tokenizer: str) -> LengthTable:
     return LengthTable(WORKER_BITS)
 
 
-def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bytes at which a part begins: those of ``offsets``, and places where the tokenizer always begins a piece."""
-    before, here = data[:-1], data[1:]
-    gap = _SPACE[here] & (before > 0x20) & (before != 0x7F)
-    wide = np.flatnonzero(gap & (before >= 0x80))
-    wide = wide[wide > 0]
-    gap[wide[_ENDS_SPACE[data[wide - 1].astype(np.int64) * 256 + data[wide]]]] = False
-    starts = gap | (_LETTER[before] & _MARK[here]) | (_BEFORE_LETTER[before] & _LETTER[here])
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = starts
-    begins[offsets] = True
-    return np.flatnonzero(begins[:-1])
-
-
 class TokenCounter:
     """Counts the tokens of texts with a byte-level BPE file and a table of frequent parts."""
 

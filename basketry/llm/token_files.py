@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.subwords import default_tokenizer, subword_encoder
+from basketry.llm.hashing import text_slices
+from basketry.llm.subwords import binary_rows, default_tokenizer, subword_encoder
 from basketry.plans.workspace import checkpoint_root, run_folder, table_path
 
 # Lengths of the four values that each control byte describes.
@@ -56,11 +57,12 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 def _encode(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = subword_encoder(path)
-        end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
-            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
+        for part in (part for batch in batches for part in text_slices(batch)):
+            ids, lengths = encoder.encode_all(part.column("text"))
+            ends = np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("place"), pa.array(ids, pa.binary())], ["doc_id", "place", "ids"]
+                [part.column("doc_id"), part.column("place"), binary_rows(np.insert(ids, ends, end_id), lengths + 1)],
+                ["doc_id", "place", "ids"],
             )
 
     return encode

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -16,11 +17,13 @@ PIECES = st.sampled_from([" ", "  ", "\n", "\t", " ", "a", "Word", "don't", "'s
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(PIECES, max_size=14).map("".join))
-def test_pieces_encode_like_whole_texts(text):
+@given(st.lists(st.none() | st.lists(PIECES, max_size=14).map("".join), max_size=5))
+def test_parts_encode_like_whole_texts(texts):
     encoder = subword_encoder(default_tokenizer())
-    direct = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct
+    direct = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    ids, lengths = encoder.encode_all(pa.array(texts, pa.string()))
+    assert lengths.tolist() == [len(x) for x in direct]
+    assert ids.tolist() == [i for x in direct for i in x]
 
 
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=50))
