@@ -120,6 +120,7 @@ def near_pairs(words: list[bytes], blocks: np.ndarray) -> Iterator[np.ndarray]:
     lengths = letters.lengths
     counts = letter_counts(words).astype(np.float32)
     squares = (counts * counts).sum(axis=1)
+    rounding = squares * np.float32(1e-5)  # below 1, so without effect, for words of up to 300 letters
     block_ends = np.searchsorted(blocks, blocks, side="right")
     for a in range(0, len(words), _SLICE):
         b = min(a + _SLICE, len(words))
@@ -128,7 +129,7 @@ def near_pairs(words: list[bytes], blocks: np.ndarray) -> Iterator[np.ndarray]:
             if blocks[c] == blocks[b - 1] and lengths[c] > lengths[b - 1] + 1:
                 break  # only longer words follow
             distance = squares[a:b, None] + squares[c:d] - 2 * (counts[a:b] @ counts[c:d].T)
-            left, right = np.nonzero(distance <= 2)
+            left, right = np.nonzero(distance <= 2 + rounding[a:b, None])
             left, right = left + a, right + c
             own = (left < right) & (blocks[left] == blocks[right]) & (np.abs(lengths[left] - lengths[right]) <= 1)
             left, right = left[own], right[own]
@@ -140,6 +141,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_blocks(batches):
         words = [w.encode("latin-1") for w in table["id"].to_pylist()]
         pairs = np.concatenate([*near_pairs(words, table["block"].to_numpy())])
+        # Words of one length come in any order. A pair found in several blocks must look the same in all of them.
+        turned = np.fromiter((words[a] > words[b] for a, b in pairs.tolist()), bool, len(pairs))
+        pairs[turned] = pairs[turned, ::-1]
         a, b = (table.take(pa.array(side)) for side in pairs.T)
         yield from pa.table([a["id"], a["n"], b["id"], b["n"]], ["word", "n", "other", "other_n"]).to_batches()
 

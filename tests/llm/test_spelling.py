@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from basketry.llm import spelling as sp
 
 
@@ -59,3 +61,17 @@ def test_small_blocks_lose_no_pair(spark, monkeypatch):
     got = sp.spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string"))
     assert {tuple(r) for r in got.collect()} == brute_force(texts)
     assert sp.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_pairs_look_the_same_in_whatever_order_words_arrive():
+    ids = ["slate", "plate", "plate", "slate"]
+    rows = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([3, 9, 9, 3]), pa.array([1, 1, 2, 2])], ["id", "n", "block"])
+    found = pa.Table.from_batches(sp._compare(iter([rows]))).to_pylist()
+    assert found == [{"word": "plate", "n": 9, "other": "slate", "other_n": 3}] * 2
+
+
+def test_very_long_words(spark):
+    words = ["ab" * 4000 + "c", "ab" * 4000 + "d", "ab" * 4000, "b" * 9001, "b" * 9000]
+    texts = [" ".join(words)] * 3 + [words[0]] * 5
+    got = sp.spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {tuple(r) for r in got.collect()} == brute_force(texts)
