@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from basketry.functions.dates import parse_invoice_ts, parse_message_ts
 from basketry.functions.numbers import parse_typed_integer
-from basketry.streaming.messages import corrupt_messages, decode_messages, encode_messages
+from basketry.streaming.messages import clean_sales, corrupt_messages, decode_messages, encode_messages, with_decoded_payload
 
 
 def _messages(spark, payloads):
@@ -104,7 +104,7 @@ def test_message_times(spark):
 
 
 def test_decode_with_schema_from_a_sample(spark):
-    from basketry.streaming.messages import payload_schema_from_sample, with_decoded_payload
+    from basketry.streaming.messages import payload_schema_from_sample
 
     # A sample message made up for the test, with the id written as text.
     sample = '{"CustomerID": "70001", "InvoiceNo": "T-9", "Quantity": 4, "StockCode": "LAMP", "UnitPrice": 3.5}'
@@ -175,3 +175,9 @@ def test_date_forms(spark):
     assert got == cases
     iso = spark.createDataFrame([("2011-06-01T17:00:00.000Z",), ("2011-06-01 17:00:00",), ("6/1/2011 17:00",)], "d string")
     assert {r.ts for r in iso.select(parse_message_ts("d").alias("ts")).collect()} == {dt.datetime(2011, 6, 1, 17, 0)}
+
+
+def test_filters_do_not_repeat_the_parse(spark):
+    messages = spark.createDataFrame([("{}",)], "value string")
+    plan = clean_sales(with_decoded_payload(messages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
