@@ -181,3 +181,20 @@ def test_filters_do_not_repeat_the_parse(spark):
     messages = spark.createDataFrame([("{}",)], "value string")
     plan = clean_sales(with_decoded_payload(messages))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_payloads_close_to_the_usual_form(spark):
+    broken = [
+        '{"InvoiceNo":"1","InvoiceNo":"2"}',
+        '{"InvoiceNo":"1",}',
+        '{"InvoiceNo":"1" "StockCode":"K"}',
+        '{"StockCode":5,"Quantity":3}',
+        '{"StockCode":"K","Quantity":"3"}',
+        '{"StockCode":"K","Quantity":03}',
+        '{"StockCode":"K\tL","Quantity":3}',
+        '{"StockCode":"K"}{"StockCode":"L"}',
+    ]
+    good = ['{"StockCode":"K","Quantity":3}', '{"Quantity": 3, "StockCode": "K"}', ' { "StockCode" : "K" , "Quantity" : 3 } ', '{"StockCode":"\\u004b","Quantity":3}']
+    rows = {r.offset: r for r in decode_messages(_messages(spark, broken + good)).collect()}
+    assert [rows[i].corrupt_record for i in range(len(rows))] == broken + [None] * len(good)
+    assert {(rows[i].stock_code, rows[i].quantity) for i in range(len(broken), len(rows))} == {("K", 3)}

@@ -7,6 +7,8 @@ from collections import Counter
 from decimal import Decimal
 
 from basketry.operators import quality
+from basketry.plans import quality as jobs
+from basketry.schema import EXPORT_TABLES
 from basketry.sources.exports import stack_by_position
 from basketry.streaming.messages import with_decoded_payload
 
@@ -55,3 +57,20 @@ def test_overlap(spark):
     assert (got["b"].invoices, got["b"].shared_invoices, got["b"].identical_shared_invoices) == (3, 2, 1)
     brute = Counter(inv for inv, *_ in a) & Counter(inv for inv, *_ in b)
     assert set(brute) == {"1", "2"}
+
+
+def test_sales_counted_once_parses_messages_once(spark, tmp_path, monkeypatch):
+    """The lines are read twice to choose their sources, so they come from stored sales, not from payloads."""
+    export = "'9' AS invoice_no, 'B' AS stock_code, 'D' AS description, 1L AS quantity, '6/1/2011 10:00' AS invoice_date, 2.5D AS unit_price, 1L AS customer_id, 'UK' AS country"
+    for name in EXPORT_TABLES:
+        spark.sql(f"SELECT {export}").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame(
+        [(b"k", (LINE % ("1", 2, "2011-06-01T10:00:00.000Z")).encode(), "t")] * 2, "key binary, value binary, topic string"
+    ).write.parquet(f"{tmp_path}/retail_messages.parquet")
+
+    compared = []
+    choose = jobs.without_repeats_across_sources
+    monkeypatch.setattr(jobs, "without_repeats_across_sources", lambda lines, sources: compared.append(lines) or choose(lines, sources))
+    sales = jobs.sales_counted_once(spark, str(tmp_path)).collect()
+    assert sorted((r.invoice_no, r.source) for r in sales) == [("1", "retail_messages"), ("9", "retail_lines")]
+    assert "from_json" not in compared[0]._jdf.queryExecution().toString()
