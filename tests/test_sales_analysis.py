@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import bought_together
+from basketry.operators.baskets import bought_together, session_for_pairs
 from basketry.operators.cancellations import net_sales
 from basketry.operators.segment_movement import segment_movement
 
@@ -72,6 +72,14 @@ def test_companions_match_all_pairs_of_every_basket(spark):
         assert {tuple(r) for r in bought_together(clean, products_per_part=most).collect()} == want
 
 
+def test_more_pairs_are_counted_in_more_partitions(spark):
+    baskets = spark.createDataFrame([(str(i), f"P{p}") for i in range(4) for p in range(20)], "invoice_no string, stock_code string")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert session_for_pairs(baskets, pairs_per_task=20).conf.get("spark.sql.shuffle.partitions") == "38"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert {r.invoices for r in bought_together(baskets, pairs_per_task=20).collect()} == {4}
+
+
 def test_movement_adds_up_month_by_month(spark):
     rng = random.Random(7)
     lines = [(rng.randint(1, 40), str(rng.randint(1, 400)), dt.datetime(2011, rng.choice([1, 2, 3, 6, 7]), rng.randint(1, 28), tzinfo=UTC), rng.randint(1, 9)) for _ in range(500)]
