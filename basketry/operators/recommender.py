@@ -3,21 +3,28 @@
 The model is MLlib's ``ALS``: explicit ratings, non-negative factors of rank
 20, 10 iterations, regularisation 0.01 and a fixed seed. Customers or
 products unseen in training get no prediction (cold-start rows are dropped).
-Top-n lists come from ``ALSModel.recommendForUserSubset``, which scores item
-factor blocks against user factor blocks and keeps a bounded top-n per user,
-so no (user, item) pair table is ever materialized.
+For top-n lists, blocks of customers' factors are multiplied with blocks of
+products' factors. Each product of blocks keeps ``n`` items per customer, so no
+(user, item) pair table is ever materialized.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.plans.workspace import checkpoint_root
 
+USERS_PER_BLOCK, ITEMS_PER_BLOCK = 1 << 12, 1 << 16
+# Users scored in one go, and items of which the best is found first.
+_USERS_AT_ONCE, _GROUP = 64, 64
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -93,12 +100,64 @@ def mean_predictor_error(split_ratings: DataFrame) -> DataFrame:
     return stats.select(mean.alias("mean_rating"), "test_pairs", "predicted_pairs", "rmse_all", "rmse_predicted")
 
 
+def best_items(users: np.ndarray, items: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the ``n`` items (all, if fewer) with the highest scores for each user, in no fixed order.
+
+    Both arrays have one row of factors each. The best items lie in the ``n`` groups with the highest maxima, so
+    only these groups are looked at item by item.
+    """
+    n, groups = min(n, len(items)), -(-len(items) // _GROUP)
+    factors = np.zeros((users.shape[1], groups * _GROUP), np.float32)
+    factors[:, : len(items)] = items.T
+    places, found = np.empty((len(users), n), np.int64), np.empty((len(users), n), np.float32)
+    for begin in range(0, len(users), _USERS_AT_ONCE):
+        own = slice(begin, begin + _USERS_AT_ONCE)
+        scores = users[own] @ factors
+        scores[:, len(items) :] = -np.inf
+        if n < groups:
+            highest = scores.reshape(len(scores), _GROUP, groups).max(axis=1)
+            near = np.argpartition(highest, -n, axis=1)[:, -n:, None] + np.arange(_GROUP) * groups
+            near = near.reshape(len(scores), -1)
+            scores = np.take_along_axis(scores, near, 1)
+        else:
+            near = np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
+        best = np.argpartition(scores, -n, axis=1)[:, -n:]
+        places[own], found[own] = np.take_along_axis(near, best, 1), np.take_along_axis(scores, best, 1)
+    return places, found
+
+
+def _factor_blocks(factors: DataFrame, size: int, side: str) -> DataFrame:
+    """One row, with the ids and the factors of all its members, for about ``size`` rows of ``id, features``."""
+    blocks = max(1, -(-factors.count() // size))
+    members = factors.groupBy(F.pmod("id", F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "features")).alias("rows"))
+    # A number of partitions of its own: by their size alone, many blocks would share a task.
+    return members.repartition(blocks, "block").select(F.col("rows.id").alias(side), F.col("rows.features").alias(f"{side}_factors"))
+
+
+def _best_of_blocks(n: int):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            users, items = (pair.column(side).flatten().to_numpy() for side in ("users", "items"))
+            factors = (pair.column(f"{side}_factors").flatten().flatten().to_numpy() for side in ("users", "items"))
+            places, scores = best_items(*(f.reshape(len(ids), -1) for f, ids in zip(factors, (users, items))), n)
+            best = pa.StructArray.from_arrays([pa.array(-scores.ravel()), pa.array(items[places.ravel()])], ["below", "item_idx"])
+            offsets = np.arange(len(users) + 1, dtype=np.int32) * places.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(users), pa.ListArray.from_arrays(pa.array(offsets), best)], ["user_idx", "best"])
+
+    return score
+
+
 def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     """Per known user of ``users`` (``user_idx``): the ``n`` best items, bought or not.
 
-    Returns ``user_idx, recommendations array<struct<item_idx, rating>>``.
+    Returns ``user_idx, recommendations array<struct<item_idx, rating>>``, highest rating first.
     """
-    return model.recommendForUserSubset(users.select("user_idx").distinct(), n)
+    wanted = model.userFactors.join(users.select(F.col("user_idx").alias("id")).distinct(), "id", "left_semi")
+    pairs = _factor_blocks(wanted, USERS_PER_BLOCK, "users").crossJoin(_factor_blocks(model.itemFactors, ITEMS_PER_BLOCK, "items"))
+    scored = pairs.mapInArrow(_best_of_blocks(n), "user_idx int, best array<struct<below: float, item_idx: int>>")
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, n)
+    rating = lambda entry: F.struct(entry["item_idx"].alias("item_idx"), (-entry["below"]).alias("rating"))
+    return scored.groupBy("user_idx").agg(F.transform(best, rating).alias("recommendations"))
 
 
 def flatten_recommendations(nested: DataFrame) -> DataFrame:

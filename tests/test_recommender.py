@@ -6,6 +6,8 @@ when customer and product ids have the same parity and 1 otherwise.
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import interactions, recommender
@@ -105,3 +107,32 @@ def test_changed_ratings_lead_to_a_new_model(spark):
     changed = trained_model(ratings_from_clean(spark.createDataFrame([*sales, *((200, f"P{i}", 9) for i in range(5))], schema)))
     users = [model.userFactors.count() for model in (*same, changed)]
     assert same[0].uid == same[1].uid != changed.uid and users[0] < users[2]
+
+
+@pytest.mark.parametrize("items, n", [(1, 3), (70, 10), (5000, 10)])
+def test_best_items_are_the_true_top(items, n):
+    rng = np.random.default_rng(items)
+    users, products = rng.random((150, 4), np.float32), rng.random((items, 4), np.float32)
+    users[7] = 0  # all products score alike
+    places, scores = recommender.best_items(users, products, n)
+    every = users @ products.T
+    assert np.allclose(np.take_along_axis(every, places, 1), scores) and all(len({*row}) == min(n, items) for row in places)
+    assert np.allclose(np.sort(scores, axis=1), np.sort(every, axis=1)[:, -n:])
+
+
+def test_top_n_is_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "USERS_PER_BLOCK", 7)
+    monkeypatch.setattr(recommender, "ITEMS_PER_BLOCK", 4)
+    rng = np.random.default_rng(1)
+    factors = [[(i, row.tolist()) for i, row in enumerate(rng.random((n, 3), np.float32))] for n in (20, 11)]
+
+    class Model:
+        userFactors, itemFactors = (spark.createDataFrame(rows, "id int, features array<float>") for rows in factors)
+
+    asked = spark.createDataFrame([(i,) for i in [*range(1, 20), 5, 99]], "user_idx int")  # one twice, one unknown
+    rows = recommender.recommend_top_n(Model, asked, 5).collect()
+    assert sorted(r.user_idx for r in rows) == [*range(1, 20)]
+    for row in rows:
+        scores = {i: float(np.dot(factors[0][row.user_idx][1], item)) for i, item in factors[1]}
+        assert [r.item_idx for r in row.recommendations] == sorted(scores, key=scores.get, reverse=True)[:5]
+        assert all(abs(scores[r.item_idx] - r.rating) < 1e-5 for r in row.recommendations)
