@@ -62,13 +62,12 @@ def add_line_total(df: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame, *also: str) -> DataFrame:
     """Clean stacked raw lines into the transactions table (see module docstring), with the columns ``also`` of ``raw``."""
-    return (
-        raw.transform(drop_null_rows)
-        .transform(add_invoice_ts)
-        .transform(filter_positive)
-        .transform(add_line_total)
-        .select(*CLEAN_COLUMNS, *also)
-    )
+    return clean_dated(add_invoice_ts(raw), *also)
+
+
+def clean_dated(dated: DataFrame, *also: str) -> DataFrame:
+    """:func:`clean_transactions` of raw lines that have their ``invoice_ts`` already."""
+    return dated.transform(drop_null_rows).transform(filter_positive).transform(add_line_total).select(*CLEAN_COLUMNS, *also)
 
 
 def invoice_timestamps(raw: DataFrame) -> DataFrame:
@@ -76,8 +75,8 @@ def invoice_timestamps(raw: DataFrame) -> DataFrame:
     return raw.select("invoice_no", "invoice_date", parse_invoice_ts("invoice_date").alias("invoice_ts"))
 
 
-def funnel_metrics() -> list[Column]:
-    """Aggregate expressions counting what each cleaning step keeps.
+def funnel_metrics(invoice_ts: Column | None = None) -> list[Column]:
+    """Aggregate expressions counting what each cleaning step keeps; without ``invoice_ts``, dates are parsed for it.
 
     They are plain aggregates, so the same list serves a one-pass ``agg`` and
     a ``DataFrame.observe`` on the job that writes the clean table.
@@ -88,7 +87,7 @@ def funnel_metrics() -> list[Column]:
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(kept).alias("after_null_drop"),
         F.count_if(signed).alias("after_sign_filter"),
-        F.count_if(signed & parse_invoice_ts("invoice_date").isNull()).alias("null_timestamp"),
+        F.count_if(signed & (parse_invoice_ts("invoice_date") if invoice_ts is None else invoice_ts).isNull()).alias("null_timestamp"),
     ]
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import (
+    add_invoice_ts,
+    clean_dated,
     clean_transactions,
     cleaning_funnel,
     funnel_metrics,
@@ -83,11 +85,10 @@ def run_ingest(spark: SparkSession, data_dir: str, clean_path: str) -> IngestRep
     ``DataFrame.observe`` while the clean table is written, so reporting costs
     no extra scan.
     """
-    raw = stacked_lines(spark, data_dir)
+    dated = add_invoice_ts(stacked_lines(spark, data_dir))  # below the counts, so that each date is parsed once
     observed = Observation("ingest")
     per_source = [F.count_if(F.col("source") == F.lit(name)).alias(f"rows_{name}") for name in EXPORT_TABLES]
-    raw = raw.observe(observed, *funnel_metrics(), *per_source)
-    clean_transactions(raw).write.parquet(clean_path)
+    clean_dated(dated.observe(observed, *funnel_metrics(F.col("invoice_ts")), *per_source)).write.parquet(clean_path)
     metrics = observed.get
     report = IngestReport(
         clean_path=clean_path,

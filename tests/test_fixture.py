@@ -14,6 +14,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import catalog, cleaning, interactions, rfm, sales
@@ -157,3 +158,12 @@ def test_undated_line_keeps_spend_but_not_month(clean):
     undated = clean.where("invoice_ts IS NULL").collect()
     assert [(r.invoice_no, r.total_amount) for r in undated] == [("1010", Decimal("30.0000"))]
     assert all(isinstance(r.invoice_ts, dt.datetime) for r in clean.where("invoice_ts IS NOT NULL").collect())
+
+
+def test_dates_are_not_parsed_again_for_the_counts(spark):
+    line = spark.sql(
+        "SELECT '1' invoice_no, 'P' stock_code, 'd' description, 1L quantity, '?' invoice_date, 1.0 unit_price, 7L customer_id, "
+        "'UK' country, timestamp'2011-01-01' invoice_ts"
+    )
+    assert line.agg(*cleaning.funnel_metrics(F.col("invoice_ts"))).first().null_timestamp == 0
+    assert line.agg(*cleaning.funnel_metrics()).first().null_timestamp == 1
