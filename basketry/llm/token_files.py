@@ -26,6 +26,8 @@ from basketry.plans.workspace import checkpoint_root, run_folder, table_path
 
 # Lengths of the four values that each control byte describes.
 _LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3) + 1
+# Bytes of text encoded in one go: a worker keeps the memory that its largest slice took.
+_SLICE_BYTES = 1 << 20
 _PARTITION_BITS = 33  # monotonically_increasing_id() has the partition above these bits
 
 
@@ -57,7 +59,7 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 def _encode(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = subword_encoder(path)
-        for part in (part for batch in batches for part in text_slices(batch)):
+        for part in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
             ids, lengths = encoder.encode_all(part.column("text"))
             ends = np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays(

@@ -55,3 +55,8 @@ def test_files_hold_every_document(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     tf.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/tokens", default_tokenizer())
     assert tf.token_index(spark, f"{tmp_path}/tokens").count() == 0
+
+
+def test_long_texts_are_encoded_a_megabyte_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["word " * 100_000] * 4, "place": [1, 2, 3, 4]})
+    assert [part.num_rows for part in tf._encode(default_tokenizer(), 2)(iter([rows]))] == [2, 2]
