@@ -141,13 +141,18 @@ def _unpack_rows(id_of: np.ndarray):
     return unpack_rows
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of a token file set: ``doc_id``, ``place``, ``n_tokens`` and ``ids`` (little-endian 32-bit numbers)."""
+def _stored_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """The packed documents of a token file set, and the id of each rank."""
     ranks = spark.read.parquet(f"{folder}/ranks").collect()  # at most as many rows as the tokenizer has ids
     id_of = np.zeros(len(ranks), "<u4")
     for row in ranks:
         id_of[row["rank"]] = row["id"]
-    stored = spark.read.parquet(f"{folder}/documents")
+    return spark.read.parquet(f"{folder}/documents"), id_of
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a token file set: ``doc_id``, ``place``, ``n_tokens`` and ``ids`` (little-endian 32-bit numbers)."""
+    stored, id_of = _stored_rows(spark, folder)
     return stored.mapInArrow(_unpack_rows(id_of), "doc_id long, place long, n_tokens long, ids binary")
 
 
@@ -176,11 +181,21 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())], ["doc_id", "place", "n_tokens", "ids_crc32"])
 
 
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a token file set: ``doc_id``, ``place``, ``n_tokens`` and ``ids_crc32``, the checksum of a document's ids.
+
+    Ids are unpacked and summed up in one step: each further one would take another Python worker for every task.
+    """
+    stored, id_of = _stored_rows(spark, folder)
+    unpack_rows = _unpack_rows(id_of)
+    return stored.mapInArrow(lambda batches: _checksums(unpack_rows(batches)), "doc_id long, place long, n_tokens long, ids_crc32 long")
+
+
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read a token file set and say where each document's ids lie in the whole stream, with their checksum."""
     checkpoint_root(spark)
-    sums = read_token_files(spark, folder).mapInArrow(_checksums, "doc_id long, place long, n_tokens long, ids_crc32 long")
-    return with_starts(sums.checkpoint(), "n_tokens", "place", "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    sums = token_checksums(spark, folder).checkpoint()
+    return with_starts(sums, "n_tokens", "place", "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,9 @@ def test_empty_table(spark, tmp_path):
 def test_long_texts_are_encoded_a_megabyte_at_a_time():
     rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["word " * 100_000] * 4, "place": [1, 2, 3, 4]})
     assert [part.num_rows for part in tf._encode(default_tokenizer(), 2)(iter([rows]))] == [2, 2]
+
+
+def test_reading_back_takes_one_python_worker_a_task(spark, tmp_path):
+    tf.write_token_files(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), f"{tmp_path}/tokens", default_tokenizer())
+    plan = tf.token_checksums(spark, f"{tmp_path}/tokens")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
