@@ -67,7 +67,9 @@ def clean_transactions(raw: DataFrame, *also: str) -> DataFrame:
 
 def clean_dated(dated: DataFrame, *also: str) -> DataFrame:
     """:func:`clean_transactions` of raw lines that have their ``invoice_ts`` already."""
-    return dated.transform(drop_null_rows).transform(filter_positive).transform(add_line_total).select(*CLEAN_COLUMNS, *also)
+    # Numbers above zero aren't null. A check of its own would convert every price once more.
+    kept = drop_null_rows(dated, [c for c in RAW_COLUMNS if c not in ("quantity", "unit_price")])
+    return kept.transform(filter_positive).transform(add_line_total).select(*CLEAN_COLUMNS, *also)
 
 
 def invoice_timestamps(raw: DataFrame) -> DataFrame:

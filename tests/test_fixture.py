@@ -167,3 +167,11 @@ def test_dates_are_not_parsed_again_for_the_counts(spark):
     )
     assert line.agg(*cleaning.funnel_metrics(F.col("invoice_ts"))).first().null_timestamp == 0
     assert line.agg(*cleaning.funnel_metrics()).first().null_timestamp == 1
+
+
+def test_sales_are_chosen_by_one_conversion_of_the_price(spark, tmp_path):
+    lines = spark.createDataFrame([("1", "A", "a", 1, "1/2/2010 8:00", 2.5, 7, "France")], "a string, b string, c string, d long, e string, f double, g long, h string")
+    lines.write.parquet(f"{tmp_path}/lines")
+    raw = stack_by_position({"lines": spark.read.parquet(f"{tmp_path}/lines")})
+    plan = cleaning.clean_transactions(raw).select("customer_id", "stock_code")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(f#") == 1
