@@ -186,8 +186,8 @@ def tuned(data: RatingsData, ranks: Sequence[int] = (10, 20), reg_params: Sequen
     wins; among equals, or without validation pairs, the lower rank and then the stronger regularisation. The chosen
     settings are then fitted on all training pairs. That model is saved, and only it sees the test pairs.
     """
-    held_back = F.floor(ix.split_hash() / 100) % VALIDATION_FOLDS == 0
-    validation, fitting = data.train.where(held_back).checkpoint(), data.train.where(~held_back).checkpoint()
+    hashed = data.train.withColumn("held_back", F.floor(ix.split_hash() / 100) % VALIDATION_FOLDS == 0).checkpoint()
+    validation, fitting = hashed.where("held_back"), hashed.where("not held_back")
     rows = []
     for rank, reg_param in itertools.product(ranks, reg_params):
         params = rec.AlsParams(rank=rank, reg_param=reg_param)

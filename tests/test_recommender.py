@@ -97,6 +97,22 @@ def test_tuning_chooses_by_validation_pairs_only(spark):
     assert [tuple(r)[:5] for r in again] == [tuple(r)[:5] for r in rows]
 
 
+def test_tuning_hashes_each_pair_once(spark, monkeypatch):
+    from basketry.plans.recommend import ratings_from_clean, tuned
+
+    data = ratings_from_clean(_sales(spark))
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def number(customer):
+        hashed.add(1)
+        return customer * 100
+
+    monkeypatch.setattr(interactions, "split_hash", lambda: number("customer_id"))
+    tuned(data, ranks=(2,), reg_params=(0.1,))
+    assert hashed.value == data.train.count()
+
+
 def test_changed_ratings_lead_to_a_new_model(spark):
     """The second fit is reused; one more sale is enough for another."""
     from basketry.plans.recommend import ratings_from_clean, trained_model
